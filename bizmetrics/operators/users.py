@@ -32,18 +32,19 @@ def active_users(lines: DataFrame, grain: str = "month", week_start: int = 1) ->
     )
 
 
-def active_users_approx(
-    lines: DataFrame, grain: str = "month", rsd: float = 0.01
-) -> DataFrame:
-    """HyperLogLog estimate of distinct users per period, as a double.
+def active_users_approx(lines: DataFrame, grain: str = "month", lg_k: int = 14) -> DataFrame:
+    """Estimated distinct users per period, as a double, from mergeable HLL sketches.
 
-    Each task keeps a fixed-size sketch, so the cost does not grow with the number of
-    users; ``rsd`` is the relative standard deviation of the estimate.
+    Each task keeps a sketch of at most ``2**lg_k`` slots per period, so memory does not
+    grow with the number of users. Small periods are counted from the sketch's exact
+    list of hashed users; large ones have a relative standard error of about
+    ``1.04 / sqrt(2**lg_k)`` (0.8 % for the default).
     """
+    sketch = F.hll_sketch_agg("user_id", lg_k)
     return (
         _known_users(lines)
         .groupBy(period_start("order_date", grain).alias("period"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users"))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("active_users"))
     )
 
 
