@@ -232,31 +232,65 @@ def segment_activity(lines: DataFrame, meals: DataFrame, segments: DataFrame) ->
     )
 
 
-def kpi_dashboard(lines: DataFrame) -> DataFrame:
-    """The monthly user-KPI report, one row per month with order lines.
+def kpi_base(lines: DataFrame, first_order_dates: DataFrame | None = None) -> DataFrame:
+    """Per-month counts behind the KPI report, one row per month with order lines.
 
-    Columns: registrations and their running total, active users and growth, distinct
-    orders and their growth, next-month retention and stickiness.
+    Columns: ``period, new_users, active_users, retained_users, orders, pairs`` where
+    ``pairs`` counts distinct (day, user) pairs. ``first_order_dates`` (``user_id,
+    first_order_date``) overrides the registration dates taken from ``lines``, so that a
+    caller holding only some months of lines can still count registrations correctly.
     """
     months = lines.select(period_start("order_date", "month").alias("period")).distinct()
-    regs = registrations(lines).select("period", "new_users")
-    mau = with_growth(active_users(lines), "active_users").select(
-        "period", "active_users", "growth"
-    )
-    orders = with_growth(order_counts(lines), "orders").select(
-        "period", "orders", F.col("growth").alias("order_growth")
+    if first_order_dates is None:
+        first_order_dates = first_orders(lines).select("user_id", "first_order_date")
+    regs = first_order_dates.groupBy(
+        period_start("first_order_date", "month").alias("period")
+    ).agg(F.count("*").alias("new_users"))
+    ret = retention(lines).select("period", "active_users", "retained_users")
+    orders = order_counts(lines)
+    pairs = (
+        _known_users(lines)
+        .select("order_date", "user_id")
+        .distinct()
+        .groupBy(period_start("order_date", "month").alias("period"))
+        .agg(F.count("*").alias("pairs"))
     )
-    ret = retention(lines).select("period", "retention_rate")
-    stick = stickiness(lines).select("period", "stickiness")
-    w = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Every side holds one row per month, so these joins are between small tables.
     return (
         months.join(regs, "period", "left")
-        .join(mau, "period", "left")
-        .join(orders, "period", "left")
         .join(ret, "period", "left")
-        .join(stick, "period", "left")
-        .withColumn("new_users", F.coalesce("new_users", F.lit(0)).cast("long"))
+        .join(orders, "period", "left")
+        .join(pairs, "period", "left")
+        .select(
+            "period",
+            F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
+            "active_users",
+            "retained_users",
+            "orders",
+            "pairs",
+        )
+    )
+
+
+def kpi_from_base(base: DataFrame) -> DataFrame:
+    """The monthly user-KPI report from :func:`kpi_base` rows.
+
+    Growth compares each month with the previous month that had activity (1 before the
+    first); the running total of registrations carries through months without any.
+    """
+    w = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    active = base.where(F.col("active_users").isNotNull())
+    growth = with_growth(active.select("period", "active_users"), "active_users").select(
+        "period", "growth"
+    )
+    order_growth = with_growth(
+        base.where(F.col("orders").isNotNull()).select("period", "orders"), "orders"
+    ).select("period", F.col("growth").alias("order_growth"))
+    ndays = F.dayofmonth(F.last_day("period"))
+    # One row per month: the windows and joins below work on a small table.
+    return (
+        base.join(growth, "period", "left")
+        .join(order_growth, "period", "left")
         .withColumn("total_users", F.sum("new_users").over(w).cast("long"))
         .select(
             "period",
@@ -266,7 +300,20 @@ def kpi_dashboard(lines: DataFrame) -> DataFrame:
             "growth",
             "orders",
             "order_growth",
-            "retention_rate",
-            "stickiness",
+            ratio("retained_users", "active_users", 2, result_type="decimal(20,2)").alias(
+                "retention_rate"
+            ),
+            ratio("pairs", ndays * F.col("active_users"), 4, result_type="decimal(20,4)").alias(
+                "stickiness"
+            ),
         )
     )
+
+
+def kpi_dashboard(lines: DataFrame) -> DataFrame:
+    """The monthly user-KPI report, one row per month with order lines.
+
+    Columns: registrations and their running total, active users and growth, distinct
+    orders and their growth, next-month retention and stickiness.
+    """
+    return kpi_from_base(kpi_base(lines))
