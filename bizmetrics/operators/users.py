@@ -78,8 +78,12 @@ def retention(lines: DataFrame, grain: str = "month") -> DataFrame:
     next one is not observed yet. Output: ``period, active_users, retained_users,
     retention_rate`` (two decimals).
     """
+    return retention_from_activity(activity(lines, grain), grain)
+
+
+def retention_from_activity(pairs: DataFrame, grain: str = "month") -> DataFrame:
+    """:func:`retention` from distinct (``period``, ``user_id``) pairs."""
     step = {"month": 1, "quarter": 3, "year": 12}[grain]
-    pairs = activity(lines, grain)
     w = Window.partitionBy("user_id").orderBy("period")
     nxt = F.lead("period").over(w)
     flagged = pairs.withColumn("kept", nxt == F.add_months("period", step))
@@ -239,28 +243,29 @@ def kpi_base(lines: DataFrame, first_order_dates: DataFrame | None = None) -> Da
     ``pairs`` counts distinct (day, user) pairs. ``first_order_dates`` (``user_id,
     first_order_date``) overrides the registration dates taken from ``lines``, so that a
     caller holding only some months of lines can still count registrations correctly.
+
+    All user counts come from one shared set of distinct (day, user) pairs, so the lines
+    are scanned twice: once for those pairs and once for distinct orders.
     """
-    months = lines.select(period_start("order_date", "month").alias("period")).distinct()
+    day_users = _known_users(lines).select("order_date", "user_id").distinct()
     if first_order_dates is None:
-        first_order_dates = first_orders(lines).select("user_id", "first_order_date")
+        first_order_dates = day_users.groupBy("user_id").agg(
+            F.min("order_date").alias("first_order_date")
+        )
     regs = first_order_dates.groupBy(
         period_start("first_order_date", "month").alias("period")
     ).agg(F.count("*").alias("new_users"))
-    ret = retention(lines).select("period", "active_users", "retained_users")
-    orders = order_counts(lines)
-    pairs = (
-        _known_users(lines)
-        .select("order_date", "user_id")
-        .distinct()
-        .groupBy(period_start("order_date", "month").alias("period"))
-        .agg(F.count("*").alias("pairs"))
+    month = period_start("order_date", "month").alias("period")
+    pairs_per_month = day_users.groupBy(month).agg(F.count("*").alias("pairs"))
+    ret = retention_from_activity(day_users.select(month, "user_id").distinct()).select(
+        "period", "active_users", "retained_users"
     )
+    orders = order_counts(lines)
     # Every side holds one row per month, so these joins are between small tables.
     return (
-        months.join(regs, "period", "left")
+        orders.join(regs, "period", "left")
         .join(ret, "period", "left")
-        .join(orders, "period", "left")
-        .join(pairs, "period", "left")
+        .join(pairs_per_month, "period", "left")
         .select(
             "period",
             F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
