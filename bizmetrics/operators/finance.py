@@ -236,3 +236,33 @@ def oversold_meals(
         .withColumn("shortfall", F.col("ordered_units") - F.col("stocked_units"))
         .select("meal_id", "period", "ordered_units", "stocked_units", "shortfall")
     )
+
+
+def sell_through(
+    lines: DataFrame, stock: DataFrame, meals: DataFrame, grain: str = "month"
+) -> DataFrame:
+    """Units sold against units bought per meal and period, for catalogue meals.
+
+    One row per (meal_id, period) with sales or purchases; a missing side is 0, and
+    ``sell_through = sold_units / bought_units`` to four decimals, null with no purchase.
+    """
+    known, _ = sized_dimension(meals.select("meal_id"))
+    sold = (
+        lines.where(F.col("order_quantity").isNotNull())
+        .groupBy("meal_id", period_start("order_date", grain).alias("period"))
+        .agg(F.sum("order_quantity").cast("long").alias("sold_units"))
+    )
+    bought = (
+        stock.where(F.col("stocked_quantity").isNotNull())
+        .groupBy("meal_id", period_start("stocking_date", grain).alias("period"))
+        .agg(F.sum("stocked_quantity").cast("long").alias("bought_units"))
+    )
+    both = sold.join(bought, ["meal_id", "period"], "full").join(known, "meal_id", "left_semi")
+    return both.select(
+        "meal_id",
+        "period",
+        F.coalesce("sold_units", F.lit(0)).cast("long").alias("sold_units"),
+        F.coalesce("bought_units", F.lit(0)).cast("long").alias("bought_units"),
+    ).withColumn(
+        "sell_through", ratio("sold_units", "bought_units", 4, result_type="decimal(38,4)")
+    )

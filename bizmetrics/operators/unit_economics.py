@@ -4,12 +4,12 @@ orders per user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizmetrics.functions.numeric import MONEY, integral_divide, ratio, to_units
-from bizmetrics.functions.periods import period_start
-from bizmetrics.operators.relations import sales_by, user_revenue
+from bizmetrics.functions.periods import months_between_periods, period_start
+from bizmetrics.operators.relations import first_orders, sales_by, user_revenue
 from bizmetrics.operators.users import current_segments
 
 
@@ -63,3 +63,44 @@ def arpu_by_segment(lines: DataFrame, meals: DataFrame, segments: DataFrame) ->
         )
     )
 
+
+
+def period_order_value(lines: DataFrame, meals: DataFrame, grain: str = "month") -> DataFrame:
+    """Per period: ``revenue``, distinct ``orders`` and ``order_value`` = revenue / orders.
+
+    Over priced lines (null users included); the average order value is rounded to cents
+    half away from zero.
+    """
+    per_order = sales_by(
+        lines, meals, [period_start("order_date", grain).alias("period"), "order_id"]
+    )
+    return (
+        per_order.groupBy("period")
+        .agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.count("*").alias("orders"))
+        .withColumn("order_value", ratio("revenue", "orders", 2, numerator_scale=2))
+    )
+
+
+def cohort_revenue(lines: DataFrame, meals: DataFrame) -> DataFrame:
+    """Revenue of each monthly registration cohort by months since registration.
+
+    A user's cohort is the month of their first order over all their lines. Output:
+    ``cohort, months_since, revenue`` and ``cumulative_revenue`` (running over months
+    since registration within the cohort).
+    """
+    cohorts = first_orders(lines).select(
+        "user_id", period_start("first_order_date", "month").alias("cohort")
+    )
+    per_user = sales_by(
+        lines, meals, ["user_id", period_start("order_date", "month").alias("period")], require_user=True
+    )
+    per_cohort = (
+        per_user.join(cohorts, "user_id")
+        .groupBy("cohort", months_between_periods(F.col("period"), F.col("cohort")).alias("months_since"))
+        .agg(F.sum("revenue").cast(MONEY).alias("revenue"))
+    )
+    # A cohort holds one row per month since registration, so this window is small.
+    w = Window.partitionBy("cohort").orderBy("months_since").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return per_cohort.withColumn("cumulative_revenue", F.sum("revenue").over(w).cast(MONEY))

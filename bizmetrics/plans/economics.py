@@ -153,3 +153,14 @@ def unit_economics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         row = row.crossJoin(p)
     return persist(spark, row, "unit_economics_summary")
+
+
+def monthly_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average order value per month: revenue over distinct orders."""
+    out = ue.period_order_value(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir))
+    return out.select("period", "revenue", "orders", "order_value").orderBy("period")
+
+
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and cumulative revenue of each registration cohort by month of life."""
+    return ue.cohort_revenue(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir))

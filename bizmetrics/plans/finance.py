@@ -91,3 +91,10 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def meal_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and users of each meal per month."""
     return fin.meal_period_sales(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir))
+
+
+def meal_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold against units bought per meal and month."""
+    return fin.sell_through(
+        tb.order_lines(spark, data_dir), tb.stock(spark, data_dir), tb.meals(spark, data_dir)
+    )
