@@ -22,5 +22,5 @@ SELECT q.n AS paying_users, a.arpu, o.avg_orders,
        p75c / 100.0 AS p75, i.users_in_iqr, x.outliers,
        CASE WHEN total_c > CAST(p50c AS DECIMAL(38,4)) * n THEN 'positive'
             WHEN total_c < CAST(p50c AS DECIMAL(38,4)) * n THEN 'negative'
-            ELSE 'symmetric' END AS skew
+            WHEN q.n > 0 THEN 'symmetric' END AS skew
 FROM q, a, o, i, x
