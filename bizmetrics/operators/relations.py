@@ -29,9 +29,27 @@ from bizmetrics.functions.periods import period_start
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+#: Size decisions already made, by session, plan, input files and bound. A decision picks
+#: the join strategy only, never the result; new input files give a new key.
+_SIZE_DECISIONS: dict[tuple, bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``.
+
+    The answer is remembered for the same session, plan and input files, so a job that
+    joins the same catalogue several times counts it once.
+    """
+    files = tuple(sorted(df.inputFiles()))
+    key = (id(df.sparkSession), df.semanticHash(), files, max_rows) if files else None
+    if key is not None and key in _SIZE_DECISIONS:
+        return _SIZE_DECISIONS[key]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        if len(_SIZE_DECISIONS) > 1024:
+            _SIZE_DECISIONS.clear()
+        _SIZE_DECISIONS[key] = small
+    return small
 
 
 def sized_dimension(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
@@ -98,7 +116,9 @@ def sales_by(
     else:
         # Pre-aggregate per (keys, meal) so the shuffle join sees one row per group and
         # meal, then price: sum(q * p) == p * sum(q) exactly in decimal arithmetic.
-        pre = base.groupBy(*key_cols, "meal_id").agg(F.sum("order_quantity").alias("q"))
+        keyed_by_meal = any(isinstance(k, str) and k == "meal_id" for k in keys)
+        with_meal = key_cols if keyed_by_meal else [*key_cols, F.col("meal_id")]
+        pre = base.groupBy(*with_meal).agg(F.sum("order_quantity").alias("q"))
         names = pre.columns[: len(key_cols)]
         agg = (
             pre.join(dim, "meal_id")

@@ -202,6 +202,14 @@ def test_large_catalogue_path_gives_the_same_answers(tables):
     assert rows(small, *cols) == rows(large, *cols)
 
 
+def test_large_catalogue_path_with_meal_keys(tables):
+    lines, _, meals = tables
+    small = rel.sales_by(lines, meals, ["meal_id"], with_units=True)
+    large = rel.sales_by(lines, meals, ["meal_id"], with_units=True, max_broadcast_rows=0)
+    assert rows(small, "meal_id", "revenue", "units") == rows(large, "meal_id", "revenue", "units")
+    assert rows(small, "meal_id", "revenue") == [(1, D("170")), (2, D("10")), (3, D("650")), (4, D("10"))]
+
+
 def test_repartitioned_input_changes_nothing(tables):
     lines, stock, meals = tables
     a = us.kpi_dashboard(lines)
