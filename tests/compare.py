@@ -1,4 +1,4 @@
-"""Run a reference SQL statement in DuckDB and compare it with a Spark result."""
+"""Run a SQL statement of a result in DuckDB and compare it with a Spark result."""
 
 from __future__ import annotations
 

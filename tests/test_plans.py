@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from bizmetrics.plans import reference_sql_names
+from bizmetrics.plans import result_sql_names
 from bizmetrics.plans import economics, finance, reports
 from bizmetrics.plans.jobs import find_job
 from tests.conftest import data_dir
@@ -18,7 +18,7 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", result_sql_names())
 def test_no_python_udf_or_cartesian_product(spark, name):
     text = plan(find_job(name)(spark, data_dir("sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "MapInPandas"):
