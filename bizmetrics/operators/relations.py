@@ -182,15 +182,29 @@ def user_orders(lines: DataFrame) -> DataFrame:
 
 
 def first_orders(lines: DataFrame) -> DataFrame:
-    """Each user's first and last order date and distinct orders (registration)."""
+    """Each user's first and last order date and distinct orders (registration).
+
+    Aggregated per (user, order) first and then per user, so the distinct count needs no
+    row expansion and an account with many lines is reduced before the second shuffle.
+    """
+    per_order = (
+        lines.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "order_id")
+        .agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    )
+    return per_order.groupBy("user_id").agg(
+        F.min("first").alias("first_order_date"),
+        F.max("last").alias("last_order_date"),
+        F.count("order_id").alias("orders"),
+    )
+
+
+def registration_dates(lines: DataFrame) -> DataFrame:
+    """Each user's earliest order date: ``user_id, first_order_date``."""
     return (
         lines.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            F.count_distinct("order_id").alias("orders"),
-        )
+        .agg(F.min("order_date").alias("first_order_date"))
     )
 
 

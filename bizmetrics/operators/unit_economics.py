@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bizmetrics.functions.numeric import MONEY, integral_divide, ratio, to_units
 from bizmetrics.functions.periods import months_between_periods, period_start
-from bizmetrics.operators.relations import first_orders, sales_by, user_revenue
+from bizmetrics.operators.relations import registration_dates, sales_by, user_revenue
 from bizmetrics.operators.users import current_segments
 
 
@@ -88,7 +88,7 @@ def cohort_revenue(lines: DataFrame, meals: DataFrame) -> DataFrame:
     ``cohort, months_since, revenue`` and ``cumulative_revenue`` (running over months
     since registration within the cohort).
     """
-    cohorts = first_orders(lines).select(
+    cohorts = registration_dates(lines).select(
         "user_id", period_start("first_order_date", "month").alias("cohort")
     )
     per_user = sales_by(

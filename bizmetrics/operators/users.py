@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bizmetrics.functions.numeric import MONEY, ratio
 from bizmetrics.functions.periods import months_between_periods, period_start
-from bizmetrics.operators.relations import activity, first_orders, sized_dimension
+from bizmetrics.operators.relations import activity, registration_dates, sized_dimension
 from bizmetrics.operators.series import growth_alerts, with_growth
 
 
@@ -54,7 +54,7 @@ def registrations(lines: DataFrame, grain: str = "month", cumulative: bool = Fal
     With ``cumulative`` adds ``total_users``, the running count of registered users.
     """
     out = (
-        first_orders(lines)
+        registration_dates(lines)
         .groupBy(period_start("first_order_date", grain).alias("period"))
         .agg(F.count("*").alias("new_users"))
     )
