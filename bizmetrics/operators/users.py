@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bizmetrics.functions.numeric import MONEY, ratio
 from bizmetrics.functions.periods import months_between_periods, period_start
 from bizmetrics.operators.relations import activity, registration_dates, sized_dimension
-from bizmetrics.operators.series import growth_alerts, with_growth
+from bizmetrics.operators.series import growth_alerts
 
 
 def _known_users(lines: DataFrame) -> DataFrame:
@@ -281,37 +281,32 @@ def kpi_from_base(base: DataFrame) -> DataFrame:
     """The monthly user-KPI report from :func:`kpi_base` rows.
 
     Growth compares each month with the previous month that had activity (1 before the
-    first); the running total of registrations carries through months without any.
+    first); the running total of registrations carries through months without any. All
+    of it is one pass of windows over the base, which holds one row per month.
     """
-    w = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    active = base.where(F.col("active_users").isNotNull())
-    growth = with_growth(active.select("period", "active_users"), "active_users").select(
-        "period", "growth"
-    )
-    order_growth = with_growth(
-        base.where(F.col("orders").isNotNull()).select("period", "orders"), "orders"
-    ).select("period", F.col("growth").alias("order_growth"))
+    running = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+
+    def growth(col: str) -> F.Column:
+        prev = F.coalesce(F.last(col, ignorenulls=True).over(before), F.lit(1))
+        g = ratio(F.col(col) - prev, prev, 2, result_type="decimal(20,2)")
+        return F.when(F.col(col).isNotNull(), g)
+
     ndays = F.dayofmonth(F.last_day("period"))
-    # One row per month: the windows and joins below work on a small table.
-    return (
-        base.join(growth, "period", "left")
-        .join(order_growth, "period", "left")
-        .withColumn("total_users", F.sum("new_users").over(w).cast("long"))
-        .select(
-            "period",
-            "new_users",
-            "total_users",
-            "active_users",
-            "growth",
-            "orders",
-            "order_growth",
-            ratio("retained_users", "active_users", 2, result_type="decimal(20,2)").alias(
-                "retention_rate"
-            ),
-            ratio("pairs", ndays * F.col("active_users"), 4, result_type="decimal(20,4)").alias(
-                "stickiness"
-            ),
-        )
+    return base.select(
+        "period",
+        "new_users",
+        F.sum("new_users").over(running).cast("long").alias("total_users"),
+        "active_users",
+        growth("active_users").alias("growth"),
+        "orders",
+        growth("orders").alias("order_growth"),
+        ratio("retained_users", "active_users", 2, result_type="decimal(20,2)").alias(
+            "retention_rate"
+        ),
+        ratio("pairs", ndays * F.col("active_users"), 4, result_type="decimal(20,4)").alias(
+            "stickiness"
+        ),
     )
 
 
