@@ -58,6 +58,33 @@ def sized_dimension(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple
     return (F.broadcast(dim) if small else dim), small
 
 
+#: How many of the most frequent keys a skew-split join serves by broadcast.
+HOT_KEYS = 10_000
+
+
+def skew_split_join(
+    fact: DataFrame, dim: DataFrame, key: str, hot_keys: int = HOT_KEYS
+) -> DataFrame:
+    """Inner equi-join of a large ``fact`` with a ``dim`` too large to broadcast.
+
+    The ``hot_keys`` keys with the most fact rows are joined against their own dimension
+    rows, at most ``hot_keys`` rows and so safe to broadcast; all other keys take the
+    shuffle join. A key holding a third of all fact rows is therefore never one task's
+    work, whatever the adaptive-execution settings. The result equals ``fact.join(dim)``.
+    """
+    hot = (
+        fact.groupBy(key).agg(F.count("*").alias("_rows"))
+        .orderBy(F.desc("_rows"), F.asc(key))
+        .limit(hot_keys)
+        .select(key)
+    )
+    hot_ids = F.broadcast(hot)
+    hot_dim = F.broadcast(dim.join(hot_ids, key, "left_semi"))
+    hot_part = fact.join(hot_ids, key, "left_semi").join(hot_dim, key)
+    cold_part = fact.join(hot_ids, key, "left_anti").join(dim, key)
+    return hot_part.unionByName(cold_part)
+
+
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
@@ -71,15 +98,13 @@ def priced_lines(
 ) -> DataFrame:
     """Order lines that can be priced, with ``meal_price``, ``revenue`` and ``meal_columns``."""
     keep = ["meal_id", "meal_price", *[c for c in meal_columns if c != "meal_price"]]
-    dim, _ = sized_dimension(meals.select(*keep), max_broadcast_rows)
+    dim, small = sized_dimension(meals.select(*keep), max_broadcast_rows)
     cond = F.col("order_quantity").isNotNull() & F.col("meal_id").isNotNull()
     if require_user:
         cond = cond & F.col("user_id").isNotNull()
-    return (
-        lines.where(cond)
-        .join(dim, "meal_id")
-        .withColumn("revenue", F.col("order_quantity") * F.col("meal_price"))
-    )
+    kept = lines.where(cond)
+    joined = kept.join(dim, "meal_id") if small else skew_split_join(kept, dim, "meal_id")
+    return joined.withColumn("revenue", F.col("order_quantity") * F.col("meal_price"))
 
 
 def sales_by(
@@ -121,7 +146,7 @@ def sales_by(
         pre = base.groupBy(*with_meal).agg(F.sum("order_quantity").alias("q"))
         names = pre.columns[: len(key_cols)]
         agg = (
-            pre.join(dim, "meal_id")
+            skew_split_join(pre, dim, "meal_id")
             .groupBy(*names, *meal_keys)
             .agg(
                 F.sum(F.col("q") * F.col("meal_price")).alias("revenue"),

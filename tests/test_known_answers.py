@@ -210,6 +210,17 @@ def test_large_catalogue_path_with_meal_keys(tables):
     assert rows(small, "meal_id", "revenue") == [(1, D("170")), (2, D("10")), (3, D("650")), (4, D("10"))]
 
 
+def test_skew_split_join_equals_the_plain_join(tables):
+    lines, _, meals = tables
+    dim = meals.select("meal_id", "meal_price")
+    for hot in (0, 1, 2, 100):
+        split = rel.skew_split_join(lines, dim, "meal_id", hot_keys=hot)
+        plain = lines.join(dim, "meal_id")
+        assert rows(split, "order_id", "meal_id", "meal_price") == rows(plain, "order_id", "meal_id", "meal_price")
+    priced = rel.priced_lines(lines, meals, max_broadcast_rows=0)
+    assert rows(priced, "order_id", "meal_id", "revenue") == rows(rel.priced_lines(lines, meals), "order_id", "meal_id", "revenue")
+
+
 def test_repartitioned_input_changes_nothing(tables):
     lines, stock, meals = tables
     a = us.kpi_dashboard(lines)
