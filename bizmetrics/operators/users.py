@@ -81,14 +81,20 @@ def retention(lines: DataFrame, grain: str = "month") -> DataFrame:
     return retention_from_activity(activity(lines, grain), grain)
 
 
-def retention_from_activity(pairs: DataFrame, grain: str = "month") -> DataFrame:
-    """:func:`retention` from distinct (``period``, ``user_id``) pairs."""
+def retention_from_activity(
+    pairs: DataFrame, grain: str = "month", by: tuple[str, ...] = ()
+) -> DataFrame:
+    """:func:`retention` from distinct (``period``, ``user_id``) pairs, per ``by`` columns.
+
+    ``by`` columns must be attributes of the user (such as a segment), so that a user's
+    periods all fall in one group.
+    """
     step = {"month": 1, "quarter": 3, "year": 12}[grain]
     w = Window.partitionBy("user_id").orderBy("period")
     nxt = F.lead("period").over(w)
     flagged = pairs.withColumn("kept", nxt == F.add_months("period", step))
     return (
-        flagged.groupBy("period")
+        flagged.groupBy(*by, "period")
         .agg(
             F.count("*").alias("active_users"),
             F.count_if(F.col("kept")).alias("retained_users"),
@@ -317,3 +323,14 @@ def kpi_dashboard(lines: DataFrame) -> DataFrame:
     orders and their growth, next-month retention and stickiness.
     """
     return kpi_from_base(kpi_base(lines))
+
+
+def segment_retention(lines: DataFrame, segments: DataFrame) -> DataFrame:
+    """Next-month retention per current customer segment and month.
+
+    Users without a current segment form the null segment. Output: ``segment, period,
+    active_users, retained_users, retention_rate``.
+    """
+    seg = current_segments(segments).select("user_id", "segment")
+    pairs = activity(lines, "month").join(seg, "user_id", "left")
+    return retention_from_activity(pairs, "month", by=("segment",))

@@ -130,3 +130,8 @@ def monthly_kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns the monthly user-KPI report."""
     out = us.kpi_dashboard(tb.order_lines(spark, data_dir))
     return persist(spark, out, "monthly_kpi_dashboard")
+
+
+def segment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each segment's monthly users active again the next calendar month."""
+    return us.segment_retention(tb.order_lines(spark, data_dir), tb.user_segments(spark, data_dir))
