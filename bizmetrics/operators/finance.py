@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizmetrics.functions.numeric import MONEY, ratio
@@ -266,3 +266,40 @@ def sell_through(
     ).withColumn(
         "sell_through", ratio("sold_units", "bought_units", 4, result_type="decimal(38,4)")
     )
+
+
+def eatery_concentration(
+    lines: DataFrame, meals: DataFrame, n: int = 10, grain: str = "month"
+) -> DataFrame:
+    """How much of each period's revenue the biggest restaurants hold.
+
+    Per period: ``eateries`` with revenue, ``revenue``, ``top_revenue`` of the ``n``
+    restaurants with most revenue, ``top_share = top_revenue / revenue`` and the
+    Herfindahl index ``hhi`` = sum of squared revenue shares, both to four decimals (null
+    when revenue is 0). A missing restaurant name is a restaurant of its own.
+    """
+    per = sales_by(
+        lines, meals, [period_start("order_date", grain).alias("period")], meal_keys=["eatery"]
+    )
+    order = Window.partitionBy("period").orderBy(F.desc("revenue"), F.asc_nulls_first("eatery"))
+    # Filtering on row_number keeps at most n rows per period in every task.
+    top = (
+        per.withColumn("_rn", F.row_number().over(order))
+        .where(F.col("_rn") <= n)
+        .groupBy("period")
+        .agg(F.sum("revenue").cast(MONEY).alias("top_revenue"))
+    )
+    totals = per.groupBy("period").agg(
+        F.count("*").alias("eateries"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+        F.sum(F.col("revenue").cast("decimal(20,2)") * F.col("revenue").cast("decimal(20,2)")).alias("_sq"),
+    )
+    # One row per period on each side.
+    return totals.join(top, "period").select(
+        "period",
+        "eateries",
+        F.col("revenue").cast(MONEY).alias("revenue"),
+        "top_revenue",
+        ratio("top_revenue", "revenue", 4, numerator_scale=2).alias("top_share"),
+        ratio("_sq", F.col("revenue") * F.col("revenue"), 4, numerator_scale=4).alias("hhi"),
+    )

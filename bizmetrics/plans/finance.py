@@ -98,3 +98,8 @@ def meal_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return fin.sell_through(
         tb.order_lines(spark, data_dir), tb.stock(spark, data_dir), tb.meals(spark, data_dir)
     )
+
+
+def eatery_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue share of the ten biggest restaurants and the Herfindahl index."""
+    return fin.eatery_concentration(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir), n=10)
