@@ -24,9 +24,12 @@ def _user_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _revenue_base(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Revenue per user, checkpointed once, and its exact quartile row."""
+    """Revenue per user and its exact quartile row, each checkpointed once.
+
+    Both are read by several parts of a job; the quartile row is a single row.
+    """
     ur = _user_revenue(spark, data_dir).checkpoint()
-    return ur, dist.quartile_frame(ur, "revenue")
+    return ur, dist.quartile_frame(ur, "revenue").checkpoint()
 
 
 def user_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
