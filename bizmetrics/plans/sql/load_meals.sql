@@ -8,10 +8,10 @@ WITH fd AS (
 ),
 p AS (
   SELECT file_name, line_no,
-         regexp_extract(t, '^(-?[0-9]+),(|''(?:[^'']|'''')*''),([0-9]+(?:\.[0-9]{1,2})?),(|[0-9]+(?:\.[0-9]{1,2})?)$',
+         regexp_extract(t, '^([0-9]+),(|''(?:[^'']|'''')*''),([0-9]+(?:\.[0-9]{1,2})?),(|[0-9]+(?:\.[0-9]{1,2})?)$',
                         ['i', 'e', 'p', 'c']) AS g
   FROM fd
-  WHERE regexp_full_match(t, '(-?[0-9]+),(|''(?:[^'']|'''')*''),([0-9]+(?:\.[0-9]{1,2})?),(|[0-9]+(?:\.[0-9]{1,2})?)')
+  WHERE regexp_full_match(t, '([0-9]+),(|''(?:[^'']|'''')*''),([0-9]+(?:\.[0-9]{1,2})?),(|[0-9]+(?:\.[0-9]{1,2})?)')
 ), c AS (
   SELECT file_name, line_no, TRY_CAST(g.i AS BIGINT) AS meal_id,
          CASE WHEN g.e = '' THEN NULL ELSE replace(g.e[2:length(g.e) - 1], '''''', '''') END AS eatery,

@@ -8,9 +8,9 @@ WITH fd AS (
 ),
 p AS (
   SELECT file_name, line_no, t,
-         regexp_extract(t, '^([0-9]{4}-[0-9]{2}-[0-9]{2}),(-?[0-9]+),(-?[0-9]+),(-?[0-9]+),(-?[0-9]+)$',
+         regexp_extract(t, '^([0-9]{4}-[0-9]{2}-[0-9]{2}),([0-9]+),([0-9]+),([0-9]+),(-?[0-9]+)$',
                         ['d', 'u', 'o', 'm', 'q']) AS g
-  FROM fd WHERE regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2},-?[0-9]+,-?[0-9]+,-?[0-9]+,-?[0-9]+')
+  FROM fd WHERE regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2},[0-9]+,[0-9]+,[0-9]+,-?[0-9]+')
 ), c AS (
   SELECT file_name, line_no, try_strptime(g.d, '%Y-%m-%d')::DATE AS order_date,
          TRY_CAST(g.u AS BIGINT) AS user_id, TRY_CAST(g.o AS BIGINT) AS order_id,
