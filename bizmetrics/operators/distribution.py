@@ -174,13 +174,20 @@ def buckets(
     return df.groupBy(expr.alias("bucket")).agg(F.count("*").alias("users"))
 
 
-def with_quartiles(df: DataFrame, value: str, quartiles: DataFrame) -> DataFrame:
-    """Every row beside the one-row ``quartiles`` (``p25, p50, p75``).
+def quartile_values(quartiles: DataFrame) -> dict:
+    """The single row of a :func:`quartile_frame` as Python values (a bounded collect)."""
+    return quartiles.first().asDict()
+
+
+def _lit(value, decimal_type: str = "decimal(38,6)"):
+    return F.lit(value).cast(decimal_type)
 
-    ``quartiles`` is a global aggregate, so it has exactly one row and its broadcast
-    size is fixed.
-    """
-    return df.crossJoin(F.broadcast(quartiles.select("p25", "p50", "p75")))
+
+def with_quartiles(df: DataFrame, value: str, quartiles: dict) -> DataFrame:
+    """Every row beside the overall ``p25, p50, p75`` (from :func:`quartile_values`)."""
+    return df.select(
+        "*", *[_lit(quartiles[c]).alias(c) for c in ("p25", "p50", "p75")]
+    )
 
 
 def quartile_frame(df: DataFrame, value: str) -> DataFrame:
@@ -199,36 +206,47 @@ def quartile_frame(df: DataFrame, value: str) -> DataFrame:
     )
 
 
-def count_in_iqr(df: DataFrame, value: str, quartiles: DataFrame) -> DataFrame:
+def count_in_iqr(df: DataFrame, value: str, quartiles: dict) -> DataFrame:
     """One row: ``users`` with ``p25 < value < p75``, both strict."""
-    joined = with_quartiles(df, value, quartiles)
-    inside = (F.col(value) > F.col("p25")) & (F.col(value) < F.col("p75"))
-    return joined.agg(F.count_if(inside).alias("users"))
+    inside = (F.col(value) > _lit(quartiles["p25"])) & (F.col(value) < _lit(quartiles["p75"]))
+    return df.agg(F.count_if(inside).alias("users"))
+
 
+def fences(quartiles: dict, k: float = 1.5) -> dict:
+    """``iqr`` and the ``lower_fence`` / ``upper_fence`` at ``k`` IQRs, exact decimals."""
+    p25, p75 = quartiles["p25"], quartiles["p75"]
+    if p25 is None or p75 is None:
+        return {"iqr": None, "lower_fence": None, "upper_fence": None}
+    kk = Decimal(str(k))
+    iqr = p75 - p25
+    return {"iqr": iqr, "lower_fence": p25 - kk * iqr, "upper_fence": p75 + kk * iqr}
 
-def outliers(df: DataFrame, value: str, quartiles: DataFrame, k: float = 1.5) -> DataFrame:
+
+def outliers(df: DataFrame, value: str, quartiles: dict, k: float = 1.5) -> DataFrame:
     """Rows outside ``[p25 - k*iqr, p75 + k*iqr]``, with ``iqr`` and both fences.
 
     The comparison is exact in decimals; a value on a fence is not an outlier.
     """
-    kk = F.lit(Decimal(str(k)))
-    fences = quartiles.select(
-        (F.col("p75") - F.col("p25")).alias("iqr"),
-        (F.col("p25") - kk * (F.col("p75") - F.col("p25"))).alias("lower_fence"),
-        (F.col("p75") + kk * (F.col("p75") - F.col("p25"))).alias("upper_fence"),
+    f = fences(quartiles, k)
+    lo, hi = _lit(f["lower_fence"], "decimal(38,8)"), _lit(f["upper_fence"], "decimal(38,8)")
+    out = (F.col(value) < lo) | (F.col(value) > hi)
+    return df.where(out).select(
+        "*", *[_lit(f[c], "decimal(38,8)").alias(c) for c in ("iqr", "lower_fence", "upper_fence")]
     )
-    joined = df.crossJoin(F.broadcast(fences))
-    out = (F.col(value) < F.col("lower_fence")) | (F.col(value) > F.col("upper_fence"))
-    return joined.where(out)
 
 
-def skew_direction(quartiles: DataFrame) -> DataFrame:
-    """One row: ``mean, p50, skew`` from a :func:`quartile_frame` row.
+def skew_of(quartiles: dict) -> str | None:
+    """``positive``, ``negative`` or ``symmetric`` as the exact mean is above, below or at
+    the median; ``total`` is compared with ``p50 * n`` so no rounding can flip it."""
+    n, total, p50 = quartiles["n"], quartiles["total"], quartiles["p50"]
+    if not n or total is None or p50 is None:
+        return None
+    lhs, rhs = Decimal(total), Decimal(p50) * n
+    return "positive" if lhs > rhs else "negative" if lhs < rhs else "symmetric"
 
-    ``skew`` is ``positive`` when the exact mean is above the median, ``negative`` when
-    below and ``symmetric`` when equal; ``total`` is compared with ``p50 * n`` so that
-    no rounding of the mean can flip the answer.
-    """
+
+def skew_direction(quartiles: DataFrame) -> DataFrame:
+    """One row: ``mean, p50, skew`` from a :func:`quartile_frame` row."""
     lhs, rhs = F.col("total"), F.col("p50") * F.col("n")
     skew = (
         F.when(lhs > rhs, "positive").when(lhs < rhs, "negative").when(lhs == rhs, "symmetric")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bizmetrics.operators import distribution as dist
 from bizmetrics.operators import unit_economics as ue
@@ -23,13 +24,10 @@ def _user_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.user_revenue(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir))
 
 
-def _revenue_base(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Revenue per user and its exact quartile row, each checkpointed once.
-
-    Both are read by several parts of a job; the quartile row is a single row.
-    """
+def _revenue_base(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """Revenue per user, checkpointed once, and its exact quartile row as values."""
     ur = _user_revenue(spark, data_dir).checkpoint()
-    return ur, dist.quartile_frame(ur, "revenue").checkpoint()
+    return ur, dist.quartile_values(dist.quartile_frame(ur, "revenue"))
 
 
 def user_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,30 +138,34 @@ def unit_economics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns the one-row unit-economics report."""
     ur, q = _revenue_base(spark, data_dir)
     lines = tb.order_lines(spark, data_dir)
-    # Every frame below is a global aggregate with exactly one row.
-    parts = [
-        q.select(F.col("n").alias("paying_users")),
-        ue.arpu(ur),
-        ue.avg_orders_per_user(rel.user_orders(lines)).select("avg_orders"),
-        q.select(
-            "mean", *[F.col(c).cast("double").alias(c) for c in ("p25", "p50", "p75")]
-        ),
-        dist.count_in_iqr(ur, "revenue", q).select(F.col("users").alias("users_in_iqr")),
-        dist.outliers(ur, "revenue", q).agg(F.count("*").alias("outliers")),
-        dist.skew_direction(q).select("skew"),
+    # Every part is a global aggregate of exactly one row; the report gathers their values.
+    row = {
+        "paying_users": q["n"],
+        "arpu": ue.arpu(ur).first()["arpu"],
+        "avg_orders": ue.avg_orders_per_user(rel.user_orders(lines)).first()["avg_orders"],
+        "mean": q["mean"],
+        "p25": None if q["p25"] is None else float(q["p25"]),
+        "p50": None if q["p50"] is None else float(q["p50"]),
+        "p75": None if q["p75"] is None else float(q["p75"]),
+        "users_in_iqr": dist.count_in_iqr(ur, "revenue", q).first()["users"],
+        "outliers": dist.outliers(ur, "revenue", q).count(),
+        "skew": dist.skew_of(q),
+    }
+    out = spark.createDataFrame([row], SUMMARY_SCHEMA)
+    return persist(spark, out, "unit_economics_summary")
+
+
+SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("paying_users", T.LongType()),
+        T.StructField("arpu", T.DecimalType(38, 2)),
+        T.StructField("avg_orders", T.DecimalType(20, 2)),
+        T.StructField("mean", T.DoubleType()),
+        T.StructField("p25", T.DoubleType()),
+        T.StructField("p50", T.DoubleType()),
+        T.StructField("p75", T.DoubleType()),
+        T.StructField("users_in_iqr", T.LongType()),
+        T.StructField("outliers", T.LongType()),
+        T.StructField("skew", T.StringType()),
     ]
-    row = parts[0]
-    for p in parts[1:]:
-        row = row.crossJoin(p)
-    return persist(spark, row, "unit_economics_summary")
-
-
-def monthly_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average order value per month: revenue over distinct orders."""
-    out = ue.period_order_value(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir))
-    return out.select("period", "revenue", "orders", "order_value").orderBy("period")
-
-
-def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and cumulative revenue of each registration cohort by month of life."""
-    return ue.cohort_revenue(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir))
+)

@@ -139,19 +139,22 @@ def start_daily_revenue(
     spark = stream.sparkSession
 
     def close_days(totals: DataFrame, batch_id: int) -> None:
-        clock = totals.agg(F.max("last_arrival").alias("clock"))
+        totals = totals.persist()
+        clock = totals.agg(F.max("last_arrival")).first()[0]
+        if clock is None:
+            totals.unpersist()
+            return
         closing = F.date_add(F.col("order_date"), CLOSE_AFTER_DAYS + 1).cast("timestamp_ntz")
-        closed = (
-            totals.crossJoin(F.broadcast(clock))
-            .where((closing <= F.col("clock")) & (F.col("lines") > 0))
-            .select("order_date", F.col("revenue").cast(MONEY).alias("revenue"), "lines")
-        )
+        closed = totals.where(
+            (closing <= F.lit(clock).cast("timestamp_ntz")) & (F.col("lines") > 0)
+        ).select("order_date", F.col("revenue").cast(MONEY).alias("revenue"), "lines")
         try:
             written = spark.read.parquet(target_path).select("order_date")
             closed = closed.join(written, "order_date", "left_anti")
         except AnalysisException:
             pass
         closed.write.mode("append").parquet(target_path)
+        totals.unpersist()
 
     writer = (
         daily_revenue_updates(stream, meals)

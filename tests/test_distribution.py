@@ -57,7 +57,7 @@ def test_exact_quantiles_ignore_nulls_and_handle_empty(spark):
 def test_outliers_and_iqr_are_strict(spark):
     values = [Decimal(v) for v in ("0", "100", "150", "250", "300")]
     df = _frame(spark, values)
-    q = dist.quartile_frame(df, "revenue")
+    q = dist.quartile_values(dist.quartile_frame(df, "revenue"))
     # p25 = 100, p75 = 250: only 150 lies strictly inside.
     assert dist.count_in_iqr(df, "revenue", q).first()["users"] == 1
     assert dist.outliers(df, "revenue", q).count() == 0

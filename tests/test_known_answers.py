@@ -158,7 +158,9 @@ def test_unit_economics(tables):
     assert rows(b, "bucket", "users") == [("high", 1), ("low", 2), ("mid", 2)]
     q = dist.quartile_frame(ur, "revenue").first()
     assert (q["mean"], q["p25"], q["p50"], q["p75"]) == (168.0, D("100"), D("150"), D("250"))
-    assert dist.count_in_iqr(ur, "revenue", dist.quartile_frame(ur, "revenue")).first()["users"] == 1
+    values = dist.quartile_values(dist.quartile_frame(ur, "revenue"))
+    assert dist.count_in_iqr(ur, "revenue", values).first()["users"] == 1
+    assert dist.skew_of(values) == "positive"
 
 
 def test_counts_add_up_to_users(tables):
