@@ -242,13 +242,18 @@ def segment_activity(lines: DataFrame, meals: DataFrame, segments: DataFrame) ->
     )
 
 
-def kpi_base(lines: DataFrame, first_order_dates: DataFrame | None = None) -> DataFrame:
+def kpi_base(
+    lines: DataFrame,
+    first_order_dates: DataFrame | None = None,
+    registrations_by_month: DataFrame | None = None,
+) -> DataFrame:
     """Per-month counts behind the KPI report, one row per month with order lines.
 
     Columns: ``period, new_users, active_users, retained_users, orders, pairs`` where
     ``pairs`` counts distinct (day, user) pairs. ``first_order_dates`` (``user_id,
     first_order_date``) overrides the registration dates taken from ``lines``, so that a
-    caller holding only some months of lines can still count registrations correctly.
+    caller holding only some months of lines can still count registrations correctly;
+    ``registrations_by_month`` (``period, new_users``) overrides the counts themselves.
 
     All user counts come from one shared set of distinct (day, user) pairs, so the lines
     are scanned twice: once for those pairs and once for distinct orders.
@@ -258,9 +263,11 @@ def kpi_base(lines: DataFrame, first_order_dates: DataFrame | None = None) -> Da
         first_order_dates = day_users.groupBy("user_id").agg(
             F.min("order_date").alias("first_order_date")
         )
-    regs = first_order_dates.groupBy(
-        period_start("first_order_date", "month").alias("period")
-    ).agg(F.count("*").alias("new_users"))
+    regs = registrations_by_month
+    if regs is None:
+        regs = first_order_dates.groupBy(
+            period_start("first_order_date", "month").alias("period")
+        ).agg(F.count("*").alias("new_users"))
     month = period_start("order_date", "month").alias("period")
     pairs_per_month = day_users.groupBy(month).agg(F.count("*").alias("pairs"))
     ret = retention_from_activity(day_users.select(month, "user_id").distinct()).select(

@@ -4,10 +4,11 @@ Each micro-batch of arriving lines:
 
 1. is appended to a line history partitioned by month (repeats are harmless: every KPI
    is a distinct count);
-2. lowers the users' recorded first order dates where it holds an earlier one;
+2. lowers the users' recorded first order dates where it holds an earlier one, and moves
+   those users' registrations by deltas (+1 in the new month, -1 in the old one);
 3. marks the months it touches, the month before each (whose next-month retention may
    change) and the months that gained or lost a registration;
-4. recomputes the per-month base counts of only those months, reading only their
+4. recomputes the other per-month base counts of only those months, reading only their
    partitions of the history (plus the following month, for retention);
 5. writes the merged base and the KPI table derived from it as new versions.
 
@@ -27,7 +28,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bizmetrics.functions.periods import period_start
 from bizmetrics.operators.users import kpi_base, kpi_from_base
-from bizmetrics.streaming.orders import read_latest_version, start_query, write_version
+from bizmetrics.streaming.orders import (
+    read_latest_version,
+    read_version_before,
+    start_query,
+    write_version,
+)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -42,6 +48,39 @@ def _shift(month: dt.date, n: int) -> dt.date:
     return dt.date(month.year + m // 12, m % 12 + 1, 1)
 
 
+def _registration_moves(
+    spark: SparkSession, batch: DataFrame, first_path: str, batch_id: int
+) -> DataFrame:
+    """Users whose first order date this batch lowers: ``user_id, first_order_date, old``.
+
+    ``old`` is the previous first date, null for a new user. The moves are appended to
+    the first-order table with the batch id, so a replayed batch reads back the same
+    moves instead of comparing against dates it has already lowered.
+    """
+    batch_first = (
+        batch.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min("order_date").alias("first_order_date"))
+    )
+    known = _read(spark, first_path)
+    if known is not None:
+        recorded = known.where(F.col("batch_id") == batch_id)
+        if recorded.limit(1).count() > 0:
+            return recorded.select("user_id", "first_order_date", "old")
+        current = known.groupBy("user_id").agg(F.min("first_order_date").alias("old"))
+        moves = batch_first.join(current, "user_id", "left").where(
+            F.col("old").isNull() | (F.col("first_order_date") < F.col("old"))
+        )
+    else:
+        moves = batch_first.withColumn("old", F.lit(None).cast("date"))
+    # Checkpointed: the table it was read from is appended to just below.
+    moves = moves.select("user_id", "first_order_date", "old").checkpoint()
+    moves.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
+        first_path
+    )
+    return moves
+
+
 def refresh_batch(spark: SparkSession, batch: DataFrame, store: str, batch_id: int) -> None:
     """Apply one batch of arrived order lines to the KPI store at ``store``."""
     history_path, first_path = f"{store}/lines", f"{store}/first_orders"
@@ -60,53 +99,40 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, store: str, batch_id: i
             "append"
         ).partitionBy("period").parquet(history_path)
 
-        # Registration moves: users whose first order date this batch lowers.
-        batch_first = (
-            batch.where(F.col("user_id").isNotNull())
-            .groupBy("user_id")
-            .agg(F.min("order_date").alias("first_order_date"))
+        moves = _registration_moves(spark, batch, first_path, batch_id)
+        plus = moves.groupBy(period_start("first_order_date", "month").alias("period")).agg(
+            F.count("*").alias("plus")
         )
-        known = _read(spark, first_path)
-        moved_months: list[dt.date] = []
-        if known is not None:
-            current = known.groupBy("user_id").agg(F.min("first_order_date").alias("old"))
-            lowered = batch_first.join(current, "user_id", "left").where(
-                F.col("old").isNull() | (F.col("first_order_date") < F.col("old"))
-            )
-            # Checkpointed: the table it was read from is appended to just below.
-            lowered = lowered.checkpoint()
-            moved_months = [
-                r["m"]
-                for r in lowered.select(
-                    F.explode(
-                        F.array(
-                            period_start("first_order_date", "month"), period_start("old", "month")
-                        )
-                    ).alias("m")
-                )
-                .where(F.col("m").isNotNull())
-                .distinct()
-                .collect()
-            ]
-            lowered.select("user_id", "first_order_date").write.mode("append").parquet(first_path)
-        else:
-            batch_first.write.mode("append").parquet(first_path)
+        minus = (
+            moves.where(F.col("old").isNotNull())
+            .groupBy(period_start("old", "month").alias("period"))
+            .agg(F.count("*").alias("minus"))
+        )
+        moved = plus.select("period").union(minus.select("period")).distinct()
+        moved_months = [r["period"] for r in moved.collect()]
 
         affected = sorted(set(touched) | {_shift(m, -1) for m in touched} | set(moved_months))
         wanted = sorted(set(affected) | {_shift(m, 1) for m in affected})
-        history = spark.read.parquet(history_path).where(F.col("period").isin(wanted))
-        first = (
-            spark.read.parquet(first_path)
-            .groupBy("user_id")
-            .agg(F.min("first_order_date").alias("first_order_date"))
+        previous = read_version_before(spark, base_root, batch_id)
+        # Registrations move by deltas: +1 in a user's new first month, -1 in the old one.
+        months = spark.createDataFrame([(m,) for m in affected], "period date")
+        regs = months.join(plus, "period", "left").join(minus, "period", "left")
+        if previous is not None:
+            before = previous.select("period", F.col("new_users").alias("before"))
+            regs = regs.join(before, "period", "left")
+        else:
+            regs = regs.withColumn("before", F.lit(0))
+        regs = regs.select(
+            "period",
+            (
+                F.coalesce("before", F.lit(0))
+                + F.coalesce("plus", F.lit(0))
+                - F.coalesce("minus", F.lit(0))
+            ).cast("long").alias("new_users"),
         )
-        fresh = kpi_base(history.drop("period"), first)
+        history = spark.read.parquet(history_path).where(F.col("period").isin(wanted))
+        fresh = kpi_base(history.drop("period"), registrations_by_month=regs)
         fresh = fresh.where(F.col("period").isin(affected))
-        previous = None
-        try:
-            previous = read_latest_version(spark, base_root)
-        except AnalysisException:
-            previous = None
         if previous is not None:
             base = previous.where(~F.col("period").isin(affected)).unionByName(fresh)
         else:

@@ -105,6 +105,18 @@ def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
     return t.join(F.broadcast(latest), "version").drop("version")
 
 
+def read_version_before(spark: SparkSession, root: str, version: int) -> DataFrame | None:
+    """The rows of the newest version below ``version``, or None when there is none."""
+    try:
+        t = spark.read.parquet(root).where(F.col("version") < version)
+    except AnalysisException:
+        return None
+    latest = t.agg(F.max("version")).first()[0]
+    if latest is None:
+        return None
+    return t.where(F.col("version") == latest).drop("version")
+
+
 def daily_revenue_updates(stream: DataFrame, meals: DataFrame) -> DataFrame:
     """Running per-day totals over the stream, with the arrival clock of each day.
 

@@ -106,3 +106,16 @@ def test_incremental_kpis_equal_the_batch_report(spark):
     want = kpi_dashboard(all_rows)
     assert got.columns == want.columns
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_replayed_refresh_batch_changes_nothing(spark):
+    store = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "kpi")
+    frames = [spark.createDataFrame(rows, ORDER_LINES) for rows in WAVES]
+    kpi_refresh.refresh_batch(spark, frames[0], store, 0)
+    kpi_refresh.refresh_batch(spark, frames[1], store, 1)
+    # A stop after the batch's writes: the same batch id arrives again.
+    kpi_refresh.refresh_batch(spark, frames[1], store, 1)
+    kpi_refresh.refresh_batch(spark, frames[2], store, 2)
+    got = kpi_refresh.current_kpis(spark, store)
+    want = kpi_dashboard(spark.createDataFrame([r for wave in WAVES for r in wave], ORDER_LINES))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
