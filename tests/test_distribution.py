@@ -83,3 +83,29 @@ def test_approx_active_users_within_five_percent(spark, approx, exact):
     assert set(got) == set(want)
     for p, v in want.items():
         assert abs(got[p] - v) <= 0.05 * v
+
+
+try:
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+except ImportError:
+    given = None
+
+
+if given is not None:
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(
+        st.lists(
+            st.integers(min_value=-50_000, max_value=50_000).map(lambda c: Decimal(c) / 100),
+            min_size=1,
+            max_size=60,
+        ),
+        st.integers(min_value=2, max_value=6),
+    )
+    def test_exact_quantiles_property(spark, values, n_buckets):
+        # Few distinct values and few buckets: ties and wanted ranks across bucket edges.
+        values = [v.quantize(Decimal("1")) / 10 for v in values]
+        out = dist.exact_quantiles(_frame(spark, values), "revenue", (0.1, 0.5, 0.9), buckets=n_buckets).first()
+        for i, q in enumerate((0.1, 0.5, 0.9)):
+            assert out[f"q{i}"] == brute_quantile(values, q)
