@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizmetrics.llm.bpe import decode, encode, read_tokenizer
 from bizmetrics.llm.frames import documents
 from bizmetrics.llm.host_rules import host_rules
+from bizmetrics.llm.packing import pack
+from bizmetrics.llm.quality_model import classify_quality
 from bizmetrics.llm.secrets import find_secrets
 from bizmetrics.llm.simhash import near_duplicates
 
@@ -42,3 +45,32 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups by fingerprints of four-word shingles, four bits apart at most."""
     return near_duplicates(documents(spark, data_dir), shingle=4, max_bits=4)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from three quarters of the labels.
+
+    The fourth quarter, told by a checksum of the id, is never learnt from, so that the
+    scores can be compared with its labels.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~held_out)
+    scored = classify_quality(documents(spark, data_dir), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    tokenizer = read_tokenizer("word_bpe_49k.json", tokenizer_dir)
+    ids = documents(spark, data_dir).select("doc_id", encode(F.col("text"), tokenizer).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("ids"), tokenizer, words=False), 256).alias("decoded_sha256"),
+    )
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in training sequences of 1024 tokens."""
+    return pack(documents(spark, data_dir), read_tokenizer("byte_bpe_50k.json", tokenizer_dir))
