@@ -9,9 +9,11 @@ from bizmetrics.llm.bpe import decode, encode, read_tokenizer
 from bizmetrics.llm.frames import documents
 from bizmetrics.llm.host_rules import host_rules
 from bizmetrics.llm.packing import pack
+from bizmetrics.llm.personal_data import fit_tagger, personal_data
 from bizmetrics.llm.quality_model import classify_quality
 from bizmetrics.llm.secrets import find_secrets
 from bizmetrics.llm.simhash import near_duplicates
+from bizmetrics.llm.weighted_samples import compare_with_next
 
 
 def judge_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +76,25 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
     return pack(documents(spark, data_dir), read_tokenizer("byte_bpe_50k.json", tokenizer_dir))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, with a digest of what patterns alone find."""
+    docs = documents(spark, data_dir)
+    found = docs.select("doc_id", personal_data(F.col("text"), fit_tagger(docs)).alias("spans"))
+    base = F.filter("spans", lambda s: s["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document, of an edited copy, and how near they are."""
+    return compare_with_next(documents(spark, data_dir))
