@@ -39,3 +39,12 @@ def spread_join(large: DataFrame, small: DataFrame, key: str, parts: int = 16) -
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def thinned(rows: DataFrame, key: str, wanted: int) -> DataFrame:
+    """About ``wanted`` of ``rows``, those with the lowest hashes of ``key``; all if there are fewer.
+
+    A bounded sample is drawn from these, so that no task sends a sample of its own.
+    """
+    share = min(1.0, wanted / max(1, rows.count()))
+    return rows.filter(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(share * (1 << 40)) + 1)

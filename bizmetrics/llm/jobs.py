@@ -9,10 +9,12 @@ from bizmetrics.llm.bpe import decode, encode, read_tokenizer
 from bizmetrics.llm.frames import documents
 from bizmetrics.llm.host_rules import host_rules
 from bizmetrics.llm.packing import pack
+from bizmetrics.llm.passages import remove_repeated_passages
 from bizmetrics.llm.personal_data import fit_tagger, personal_data
-from bizmetrics.llm.quality_model import classify_quality
+from bizmetrics.llm.quality_model import fit_quality, quality
 from bizmetrics.llm.secrets import find_secrets
 from bizmetrics.llm.simhash import near_duplicates
+from bizmetrics.llm.suffix_runs import remove_repeated_bytes
 from bizmetrics.llm.weighted_samples import compare_with_next
 
 
@@ -49,16 +51,25 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(documents(spark, data_dir), shingle=4, max_bits=4)
 
 
-def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality score of every document, learnt from three quarters of the labels.
+#: Labels of these documents, told by a checksum of the id, are never learnt from.
+HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
+#: Scores from here on count as good.
+GOOD = 0.7
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> tuple:
+    """A quality model learnt from the labels that are not held out."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return fit_quality(docs, labels.filter(f"not {HELD_OUT}"))
 
-    The fourth quarter, told by a checksum of the id, is never learnt from, so that the
-    scores can be compared with its labels.
-    """
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~held_out)
-    scored = classify_quality(documents(spark, data_dir), labels)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from three quarters of the labels."""
+    docs = documents(spark, data_dir)
+    score = quality(F.col("text"), quality_model(spark, docs, data_dir))
+    return docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= GOOD).cast("int")
+    )
 
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -98,3 +109,15 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document, of an edited copy, and how near they are."""
     return compare_with_next(documents(spark, data_dir))
+
+
+def remove_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words found more than once."""
+    out = remove_repeated_passages(documents(spark, data_dir))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_shared_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes found more than once."""
+    out = remove_repeated_bytes(documents(spark, data_dir))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

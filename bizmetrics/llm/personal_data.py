@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizmetrics.llm.frames import let, thinned
 from bizmetrics.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -176,11 +177,12 @@ def spans_of(texts: list[str], tagger: Tagger | None) -> list[list[tuple[str, in
 def fit_tagger(docs: DataFrame, text_col: str = "text", sample: int = 600, longest: int = 20_000) -> Tagger | None:
     """A tagger fitted on the driver to the spans in at most ``sample`` texts.
 
-    Only texts of at most ``longest`` bytes with a digit or at sign are drawn, by a hash of
-    the text. Without any personal data in them there is nothing to learn, and no tagger.
+    Of about thirty times as many texts, drawn by a hash of the text, those of at most
+    ``longest`` bytes with digits or an at sign are taken. Without any personal data in them
+    there is nothing to learn, and no tagger.
     """
-    text = F.col(text_col)
-    useful = docs.select(text.alias("text")).filter((F.octet_length(text) <= longest) & text.rlike("[0-9]{2}|@"))
+    text = F.col("text")
+    useful = thinned(docs.select(F.col(text_col).alias("text")), "text", 30 * sample).filter((F.octet_length(text) <= longest) & text.rlike("[0-9]{2}|@"))
     drawn = useful.orderBy(F.xxhash64("text"), "text").limit(sample).collect()
     codes, tags = training_windows([r.text for r in drawn])
     return Tagger(len(KINDS) + 1).fit(codes, tags) if tags.any() else None
@@ -206,3 +208,27 @@ def personal_data(text: Column, tagger: Tagger | None) -> Column:
         return pa.array([[dict(zip(names, s)) for s in row] for row in rows], kind)
 
     return spans(F.coalesce(text, F.lit("")))
+
+
+def masked(text: Column, tagger: Tagger | None) -> Column:
+    """Each text with its personal data replaced by the kind in brackets, such as ``[email]``.
+
+    Of spans that overlap, the first one names what replaces them all. A null stays null.
+    """
+    spans = personal_data(text, tagger)
+
+    def one(state: Column, span: Column) -> Column:
+        gap = F.substring(text, state["end"] + 1, span["start"] - state["end"])
+        more = F.concat(gap, F.lit("["), span["kind"], F.lit("]"))
+        out = F.when(span["start"] >= state["end"], F.concat(state["out"], more)).otherwise(state["out"])
+        return F.struct(out.alias("out"), F.greatest(state["end"], span["end"].cast("int")).alias("end"))
+
+    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].cast("int").alias("start"), s["end"], s["kind"])))
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("end"))
+    rest = F.length(text)
+    return let(
+        by_start,
+        lambda found: F.when(F.size(found) == 0, text).otherwise(
+            F.aggregate(found, start, one, lambda s: F.concat(s["out"], F.substring(text, s["end"] + 1, rest)))
+        ),
+    )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizmetrics.llm.frames import thinned
 from bizmetrics.llm.texts import Texts, blocks
 
 GRAMS = (3, 5)
@@ -94,46 +95,46 @@ def score(column: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     return 1 / (1 + np.exp(-out))
 
 
-def classify_quality(
+def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
-    threshold: float = 0.7,
     sample: int = 3000,
     longest: int = 20_000,
-) -> DataFrame:
-    """Score every text for quality with a model learnt from the labelled ones.
+) -> tuple[np.ndarray, float]:
+    """Weights of the features and a bias, learnt from labelled texts.
 
     The model is fitted on the driver to at most ``sample`` labelled texts of at most
-    ``longest`` bytes, drawn by a hash of the id; every text is then scored whole by the
-    executors. ``labels`` holds ids and labels (0 or 1); rows with a null in either, and
-    all rows left out of it, are never learnt from. Only the text enters the score.
-
-    Returns one row per input row: the id, ``score`` (0 to 1) and ``predicted`` (1 from
-    ``threshold`` on). Null and empty texts get the score of a text without features. If
-    nothing is labelled, every text scores 1. Other columns are ignored.
+    ``longest`` bytes, drawn by a hash of the id. ``labels`` holds ids and labels (0 or 1);
+    rows with a null in either, and texts that it leaves out, are never learnt from. Only
+    the text enters the score. With nothing labelled, every text will score 1.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    drawn = known.dropna().filter("label in (0, 1)").orderBy(F.xxhash64("id"), "label").limit(sample)
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    known = thinned(known.dropna().filter("label in (0, 1)"), "id", 2 * sample)
+    drawn = known.orderBy(F.xxhash64("id"), "label").limit(sample)
     rows = (
-        docs.select(F.col(id_col).alias("id"), text.alias("text"))
+        docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
         .join(F.broadcast(drawn), "id")
         .filter(F.octet_length("text") <= longest)
         .orderBy("id", "text")
         .limit(sample)
         .collect()
     )
-    weights, bias = np.zeros(1 << BITS, np.float32), np.inf
-    if rows:
-        weights, bias = QualityModel().fit([r.text for r in rows], [r.label for r in rows]).weights()
+    if not rows:
+        return np.zeros(1 << BITS, np.float32), float("inf")
+    return QualityModel().fit([r.text for r in rows], [r.label for r in rows]).weights()
+
+
+def quality(text: Column, model: tuple[np.ndarray, float]) -> Column:
+    """Probability (0 to 1) that each text is good, read whole by the executors.
+
+    Null and empty texts get the score of a text without features.
+    """
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        return pa.array(score(texts, weights, bias))
+        return pa.array(score(texts, *model))
 
-    return docs.select(F.col(id_col).alias(id_col), scored(text).alias("score")).withColumn(
-        "predicted", (F.col("score") >= threshold).cast("int")
-    )
+    return scored(F.coalesce(text, F.lit("")))
