@@ -21,7 +21,7 @@ from bizmetrics.llm.exchange import (
     result_schema,
     table,
 )
-from bizmetrics.llm.texts import Rolling, Texts, _OF_BYTE
+from bizmetrics.llm.texts import OF_BYTE, Rolling, Texts, mix
 
 GRAM = 32
 NONE = np.uint64((1 << 64) - 1)
@@ -111,28 +111,29 @@ class _Anchors:
     def __init__(self, texts: Texts, window: int, buckets: int):
         size = len(texts.data)
         gram = min(GRAM, window)
-        self.least = np.zeros(0, np.uint64)
-        chosen = self.least
+        self.key = chosen = np.zeros(0, np.uint64)
         left = np.repeat(texts.bounds[1:], np.diff(texts.bounds)) - np.arange(size)
         self.inside = left[: max(0, size - window + 1)] >= window
         if size >= window:
             at = np.arange(size - gram + 1)
-            hashes = np.where(left[: len(at)] >= gram, texts.rolling().of(at, at + gram) >> np.uint64(1), NONE)
+            hashes = np.where(left[: len(at)] >= gram, texts.rolling().of(at, at + gram), NONE)
             width = window - gram + 1
-            self.least = _sliding(hashes, width, np.minimum, NONE)
-            padded = np.concatenate((np.zeros(width - 1, np.uint64), self.least, np.zeros(width - 1, np.uint64)))
+            least = _sliding(hashes, width, np.minimum, NONE)
+            padded = np.concatenate((np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)))
             chosen = hashes[(hashes == _sliding(padded, width, np.maximum, np.uint64(0))) & (hashes != NONE)]
-        self.asked = Questions(chosen << np.uint64(1), buckets)
+            # Least hashes are all small; mixed again they spread over the buckets.
+            self.key, chosen = mix(least), mix(chosen)
+        self.asked = Questions(chosen, buckets)
 
     def contexts(self, texts: Texts, known: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, number of windows and anchor of each stretch of windows with a known anchor."""
-        values = self.asked.values[known] >> np.uint64(1)
-        if not len(values) or not len(self.least):
+        values = self.asked.values[known]
+        if not len(values) or not len(self.key):
             return np.zeros(0, np.int64), np.zeros(0, np.int64), values[:0]
-        place = np.minimum(np.searchsorted(values, self.least), len(values) - 1)
-        wanted = self.inside & (values[place] == self.least)
+        place = np.minimum(np.searchsorted(values, self.key), len(values) - 1)
+        wanted = self.inside & (values[place] == self.key)
         change = np.ones(len(wanted), bool)
-        change[1:] = (self.least[1:] != self.least[:-1]) | (wanted[1:] != wanted[:-1])
+        change[1:] = (self.key[1:] != self.key[:-1]) | (wanted[1:] != wanted[:-1])
         first = np.flatnonzero(change)
         counts = np.diff(np.append(first, len(wanted)))
         first, counts = first[wanted[first]], counts[wanted[first]]
@@ -140,15 +141,15 @@ class _Anchors:
         step = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         starts = np.repeat(first, pieces) + step * window
         sizes = np.minimum(np.repeat(counts, pieces) - step * window, window)
-        return starts, sizes, self.least[starts]
+        return starts, sizes, self.key[starts]
 
 
 class _Runs:
     """A chunk's stretches of windows as sorted strings for each bucket, without repeats."""
 
     def __init__(self, texts: Texts, anchors: _Anchors, known: np.ndarray, window: int, buckets: int):
-        self.starts, self.sizes, least = anchors.contexts(texts, known, window)
-        bucket = ((least >> np.uint64(31)).astype(np.int64) * buckets) >> 32
+        self.starts, self.sizes, key = anchors.contexts(texts, known, window)
+        bucket = ((key >> np.uint64(32)).astype(np.int64) * buckets) >> 32
         data = texts.data.tobytes()
         self.of_bucket: dict[int, dict[bytes, list[int]]] = {}
         for i, (b, a, n) in enumerate(zip(bucket.tolist(), self.starts.tolist(), self.sizes.tolist())):
@@ -184,7 +185,7 @@ def _merge_bucket(asked: pa.Table, window: int) -> pa.Table:
     first = np.cumsum(lengths) - lengths
     before = np.cumsum(sizes) - sizes
     starts = np.arange(sizes.sum()) + np.repeat(first - before, sizes)
-    hashes = Rolling(_OF_BYTE[np.frombuffer(b"".join(distinct), np.uint8)]).of(starts, starts + window)
+    hashes = Rolling(OF_BYTE[np.frombuffer(b"".join(distinct), np.uint8)]).of(starts, starts + window)
     found = repeated(hashes) | np.repeat(np.array(often), sizes)
     out = []
     for row, own in zip(rows, of_run):

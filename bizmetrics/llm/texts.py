@@ -17,7 +17,7 @@ BLOCK = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_OF_BYTE = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+OF_BYTE = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -59,7 +59,7 @@ class Texts:
     bounds: np.ndarray
 
     def rolling(self) -> Rolling:
-        return Rolling(_OF_BYTE[self.data])
+        return Rolling(OF_BYTE[self.data])
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every word, and the number of words before each text."""
