@@ -72,14 +72,14 @@ def by_pattern(text: str) -> list[Span]:
 
 def _stretches(text: str) -> Iterator[tuple[int, int]]:
     """Parts of ``text`` within a stride of a digit or at sign, without overlaps."""
-    start = end = -1
+    start = end = None
     for m in ANCHORS.finditer(text):
-        if m.start() - STRIDE > end:
-            if end > start:
-                yield start, min(end, len(text))
+        if end is None or m.start() - STRIDE > end:
+            if end is not None:
+                yield start, end
             start = max(0, m.start() - STRIDE)
         end = m.end() + STRIDE
-    if end > start:
+    if end is not None:
         yield start, min(end, len(text))
 
 
