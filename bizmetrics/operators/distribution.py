@@ -199,7 +199,7 @@ def quartile_frame(df: DataFrame, value: str) -> DataFrame:
     return q.select(
         "n",
         "total",
-        F.when(F.col("n") > 0, F.col("total") / F.col("n")).cast("double").alias("mean"),
+        F.when(F.col("n") > 0, F.col("total").cast("double") / F.col("n")).alias("mean"),
         F.col("q0").alias("p25"),
         F.col("q1").alias("p50"),
         F.col("q2").alias("p75"),

@@ -8,8 +8,8 @@
 * per-user revenue, per-user distinct orders, first order (registration) and activity
   (distinct period and user pairs).
 
-The catalogue is joined as a broadcast only after its row count has been checked against
-a bound; a larger catalogue is joined with a shuffle after the fact side has been
+The catalogue is joined as a broadcast only if Spark's estimate of its size is within a
+bound; a larger catalogue is joined with a shuffle after the fact side has been
 pre-aggregated to one row per (grouping keys, meal), so that a popular meal costs one row
 per group instead of one row per line.
 """
@@ -24,37 +24,26 @@ from pyspark.sql import functions as F
 from bizmetrics.functions.numeric import MONEY
 from bizmetrics.functions.periods import period_start
 
-#: Largest catalogue, in rows, that is shipped whole to every task. At about 60 bytes a
-#: row this is well under 100 MB of broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
+#: Largest table, in bytes as Spark estimates them, that is shipped whole to every task.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-#: Size decisions already made, by session, plan, input files and bound. A decision picks
-#: the join strategy only, never the result; new input files give a new key.
-_SIZE_DECISIONS: dict[tuple, bool] = {}
+def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when Spark estimates ``df`` at no more than ``max_bytes``.
+
+    The estimate follows from the sizes of the files that are read, so no job runs.
+    """
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= max_bytes
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``.
+def sized_dimension(dim: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """``dim`` marked for broadcast when it is estimated to be small, and whether it was.
 
-    The answer is remembered for the same session, plan and input files, so a job that
-    joins the same catalogue several times counts it once.
+    For tables as stored, at most filtered; the size of derived ones shows only at run time,
+    when Spark chooses their join by itself.
     """
-    files = tuple(sorted(df.inputFiles()))
-    key = (id(df.sparkSession), df.semanticHash(), files, max_rows) if files else None
-    if key is not None and key in _SIZE_DECISIONS:
-        return _SIZE_DECISIONS[key]
-    small = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        if len(_SIZE_DECISIONS) > 1024:
-            _SIZE_DECISIONS.clear()
-        _SIZE_DECISIONS[key] = small
-    return small
-
-
-def sized_dimension(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``dim`` marked for broadcast when its size is proven small, and whether it was."""
-    small = fits_broadcast(dim, max_rows)
+    small = fits_broadcast(dim, max_bytes)
     return (F.broadcast(dim) if small else dim), small
 
 
@@ -94,11 +83,11 @@ def priced_lines(
     meals: DataFrame,
     meal_columns: Sequence[str] = (),
     require_user: bool = False,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Order lines that can be priced, with ``meal_price``, ``revenue`` and ``meal_columns``."""
     keep = ["meal_id", "meal_price", *[c for c in meal_columns if c != "meal_price"]]
-    dim, small = sized_dimension(meals.select(*keep), max_broadcast_rows)
+    dim, small = sized_dimension(meals.select(*keep), max_broadcast_bytes)
     cond = F.col("order_quantity").isNotNull() & F.col("meal_id").isNotNull()
     if require_user:
         cond = cond & F.col("user_id").isNotNull()
@@ -114,7 +103,7 @@ def sales_by(
     meal_keys: Sequence[str] = (),
     require_user: bool = False,
     with_units: bool = False,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Revenue (and optionally units) of priced lines per ``keys`` and ``meal_keys``.
 
@@ -127,7 +116,7 @@ def sales_by(
     if require_user:
         cond = cond & F.col("user_id").isNotNull()
     dim = meals.select("meal_id", "meal_price", *meal_keys)
-    dim, small = sized_dimension(dim, max_broadcast_rows)
+    dim, small = sized_dimension(dim, max_broadcast_bytes)
     base = lines.where(cond)
     if small:
         agg = (
@@ -163,12 +152,12 @@ def costed_stock(
     stock: DataFrame,
     meals: DataFrame,
     meal_columns: Sequence[str] = (),
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Stock rows with a known meal, quantity and unit cost, with ``cost``."""
     keep = ["meal_id", "meal_cost", *[c for c in meal_columns if c != "meal_cost"]]
     dim, _ = sized_dimension(
-        meals.where(F.col("meal_cost").isNotNull()).select(*keep), max_broadcast_rows
+        meals.where(F.col("meal_cost").isNotNull()).select(*keep), max_broadcast_bytes
     )
     return (
         stock.where(F.col("stocked_quantity").isNotNull() & F.col("meal_id").isNotNull())
@@ -182,11 +171,11 @@ def cost_by(
     meals: DataFrame,
     keys: Sequence[str | Column],
     meal_keys: Sequence[str] = (),
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Stock cost per ``keys`` (stock columns) and ``meal_keys`` (catalogue columns)."""
     return (
-        costed_stock(stock, meals, meal_keys, max_broadcast_rows)
+        costed_stock(stock, meals, meal_keys, max_broadcast_bytes)
         .groupBy(*_cols(keys), *meal_keys)
         .agg(F.sum("cost").cast(MONEY).alias("cost"))
     )

@@ -80,7 +80,6 @@ def competition_rank(df: DataFrame, partition: Sequence[str], measure: str) -> D
     ).drop("_k")
     # Many rows may share one measure value (every restaurant with one user), so the
     # ranks are broadcast when their size is proven small.
-    ranked, _ = sized_dimension(ranked)
     return df.join(ranked, [*partition, measure])
 
 

@@ -54,8 +54,8 @@ def _registration_moves(
     """Users whose first order date this batch lowers: ``user_id, first_order_date, old``.
 
     ``old`` is the previous first date, null for a new user. The moves are appended to
-    the first-order table with the batch id, so a replayed batch reads back the same
-    moves instead of comparing against dates it has already lowered.
+    the first-order table with the batch id. A replayed batch is compared with the dates of
+    earlier batches only, so it gives the same moves, and appends those that are missing.
     """
     batch_first = (
         batch.where(F.col("user_id").isNotNull())
@@ -64,10 +64,8 @@ def _registration_moves(
     )
     known = _read(spark, first_path)
     if known is not None:
-        recorded = known.where(F.col("batch_id") == batch_id)
-        if recorded.limit(1).count() > 0:
-            return recorded.select("user_id", "first_order_date", "old")
-        current = known.groupBy("user_id").agg(F.min("first_order_date").alias("old"))
+        recorded = known.where(F.col("batch_id") == batch_id).select("user_id")
+        current = known.where(F.col("batch_id") != batch_id).groupBy("user_id").agg(F.min("first_order_date").alias("old"))
         moves = batch_first.join(current, "user_id", "left").where(
             F.col("old").isNull() | (F.col("first_order_date") < F.col("old"))
         )
@@ -75,7 +73,8 @@ def _registration_moves(
         moves = batch_first.withColumn("old", F.lit(None).cast("date"))
     # Checkpointed: the table it was read from is appended to just below.
     moves = moves.select("user_id", "first_order_date", "old").checkpoint()
-    moves.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
+    missing = moves if known is None else moves.join(recorded, "user_id", "left_anti")
+    missing.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
         first_path
     )
     return moves

@@ -5,8 +5,8 @@ reads that folder as a stream, keeps its progress in a checkpoint below the sess
 checkpoint folder, and can be stopped and restarted at any point without losing or
 doubling a line:
 
-* :func:`start_order_load` appends every distinct line to a table once (file sink with
-  its commit log, whole-row repeats dropped within a watermark on ``received_at``);
+* :func:`start_order_load` appends every distinct line to a table once, whatever the order
+  in which lines arrive;
 * :func:`start_daily_revenue` keeps running daily revenue, writes each day once it is
   closed (a week after it ends, by arrival time) and ignores lines arriving later;
 * :func:`start_monthly_active_users` keeps exact monthly active users current, late lines
@@ -19,6 +19,9 @@ version already written and writes nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +34,6 @@ from bizmetrics.sources.tables import ORDER_LINES
 
 ORDER_COLUMNS = [f.name for f in ORDER_LINES.fields]
 
-#: How far out of arrival order a line may come and still be de-duplicated.
-ARRIVAL_SLACK = "1 day"
 #: A day is closed this many days after it ends; later lines for it are dropped.
 CLOSE_AFTER_DAYS = 7
 
@@ -55,17 +56,30 @@ def start_query(writer, trigger: str, processing_time: str | None) -> StreamingQ
     raise ValueError("trigger must be 'availableNow' or 'processingTime'")
 
 
-def distinct_arrivals(stream: DataFrame, slack: str = ARRIVAL_SLACK) -> DataFrame:
-    """Drop whole-row repeats; repeats carry the same ``received_at`` as the original.
+def append_new_lines(batch: DataFrame, target_path: str) -> None:
+    """Append the distinct lines of ``batch`` that the table at ``target_path`` lacks.
 
-    Watermarks need a zoned timestamp, so the arrival clock ``arrived`` is ``received_at``
-    read in the session time zone; it orders lines exactly as ``received_at`` does.
+    The table is partitioned by month of arrival, and repeats of a line carry its arrival
+    time, so only the months of the batch are read. A batch that was partly written before
+    a stop is completed when it comes again.
     """
-    return (
-        stream.withColumn("arrived", F.col("received_at").cast("timestamp"))
-        .withWatermark("arrived", slack)
-        .dropDuplicatesWithinWatermark(ORDER_COLUMNS)
-    )
+    month = F.coalesce(F.date_format("received_at", "yyyy-MM"), F.lit("none"))
+    rows = batch.select(*ORDER_COLUMNS).distinct().withColumn("arrival_month", month)
+    months = [r["arrival_month"] for r in rows.select("arrival_month").distinct().collect()]
+    try:
+        there = batch.sparkSession.read.parquet(target_path)
+    except AnalysisException:
+        there = None
+    if there is not None:
+        there = there.where(F.col("arrival_month").cast("string").isin(months)).toDF(*(f"_{c}" for c in there.columns))
+        same = [rows[c].eqNullSafe(there[f"_{c}"]) for c in ORDER_COLUMNS]
+        rows = rows.join(there, reduce(and_, same), "left_anti")
+    rows.write.mode("append").partitionBy("arrival_month").parquet(target_path)
+
+
+def read_loaded_lines(spark: SparkSession, target_path: str) -> DataFrame:
+    """The lines that :func:`start_order_load` has appended."""
+    return spark.read.schema(ORDER_LINES).parquet(target_path).select(*ORDER_COLUMNS)
 
 
 def start_order_load(
@@ -75,27 +89,25 @@ def start_order_load(
     trigger: str = "availableNow",
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append each distinct arriving order line to the Parquet table at ``target_path``."""
-    writer = (
-        distinct_arrivals(stream)
-        .select(*ORDER_COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", target_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    """Append each distinct arriving order line, however late, to the table at ``target_path``."""
+    writer = stream.writeStream.foreachBatch(lambda batch, _: append_new_lines(batch, target_path)).option(
+        "checkpointLocation", checkpoint
     )
     return start_query(writer, trigger, processing_time)
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Append ``df`` as version ``version`` of the table at ``root``, once."""
+    """Append ``df`` as version ``version`` of the table at ``root``, once.
+
+    A version is one small file, which appears whole or not at all.
+    """
     spark = df.sparkSession
     try:
         done = spark.read.parquet(root).where(F.col("version") == version).limit(1).count() > 0
     except AnalysisException:
         done = False
     if not done:
-        df.withColumn("version", F.lit(version).cast("long")).write.mode("append").parquet(root)
+        df.withColumn("version", F.lit(version).cast("long")).coalesce(1).write.mode("append").parquet(root)
 
 
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
@@ -122,9 +134,11 @@ def daily_revenue_updates(stream: DataFrame, meals: DataFrame) -> DataFrame:
 
     A line counts when it arrives at most :data:`CLOSE_AFTER_DAYS` calendar days after its
     order date and can be priced; every line, counted or not, advances ``last_arrival``.
+    Repeats are told from all lines seen, which the state store holds, so that no line is
+    lost for coming out of order.
     """
     dim, _ = sized_dimension(meals.select("meal_id", "meal_price"))
-    lines = distinct_arrivals(stream).join(dim, "meal_id", "left")
+    lines = stream.dropDuplicates(ORDER_COLUMNS).join(dim, "meal_id", "left")
     on_time = F.datediff(F.col("received_at").cast("date"), F.col("order_date")) <= CLOSE_AFTER_DAYS
     counted = on_time & F.col("meal_price").isNotNull() & F.col("order_quantity").isNotNull()
     return lines.groupBy("order_date").agg(
@@ -134,6 +148,12 @@ def daily_revenue_updates(stream: DataFrame, meals: DataFrame) -> DataFrame:
     )
 
 
+def read_closed_days(spark: SparkSession, target_path: str) -> DataFrame:
+    """The latest ``revenue`` and ``lines`` of every day that :func:`start_daily_revenue` closed."""
+    latest = spark.read.parquet(target_path).groupBy("order_date")
+    return latest.agg(F.max_by("revenue", "lines").alias("revenue"), F.max("lines").alias("lines"))
+
+
 def start_daily_revenue(
     stream: DataFrame,
     meals: DataFrame,
@@ -146,7 +166,9 @@ def start_daily_revenue(
 
     The running totals hold one row per order date, so each batch sees them whole; days
     whose end plus a week has passed on the arrival clock are appended to the target,
-    except those already there, which makes a replayed batch write nothing.
+    except those already there, which makes a replayed batch write nothing. If a file comes
+    out of order with lines that still count for a closed day, the day is appended again;
+    :func:`read_closed_days` gives its latest totals.
     """
     spark = stream.sparkSession
 
@@ -161,8 +183,8 @@ def start_daily_revenue(
             (closing <= F.lit(clock).cast("timestamp_ntz")) & (F.col("lines") > 0)
         ).select("order_date", F.col("revenue").cast(MONEY).alias("revenue"), "lines")
         try:
-            written = spark.read.parquet(target_path).select("order_date")
-            closed = closed.join(written, "order_date", "left_anti")
+            written = spark.read.parquet(target_path).select("order_date", "lines")
+            closed = closed.join(written, ["order_date", "lines"], "left_anti")
         except AnalysisException:
             pass
         closed.write.mode("append").parquet(target_path)

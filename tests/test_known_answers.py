@@ -199,7 +199,7 @@ def test_large_catalogue_path_gives_the_same_answers(tables):
     lines, _, meals = tables
     keys = ["user_id", F.trunc("order_date", "month").alias("period")]
     small = rel.sales_by(lines, meals, keys, meal_keys=["eatery"], with_units=True)
-    large = rel.sales_by(lines, meals, keys, meal_keys=["eatery"], with_units=True, max_broadcast_rows=0)
+    large = rel.sales_by(lines, meals, keys, meal_keys=["eatery"], with_units=True, max_broadcast_bytes=0)
     cols = ("user_id", "period", "eatery", "revenue", "units")
     assert rows(small, *cols) == rows(large, *cols)
 
@@ -207,7 +207,7 @@ def test_large_catalogue_path_gives_the_same_answers(tables):
 def test_large_catalogue_path_with_meal_keys(tables):
     lines, _, meals = tables
     small = rel.sales_by(lines, meals, ["meal_id"], with_units=True)
-    large = rel.sales_by(lines, meals, ["meal_id"], with_units=True, max_broadcast_rows=0)
+    large = rel.sales_by(lines, meals, ["meal_id"], with_units=True, max_broadcast_bytes=0)
     assert rows(small, "meal_id", "revenue", "units") == rows(large, "meal_id", "revenue", "units")
     assert rows(small, "meal_id", "revenue") == [(1, D("170")), (2, D("10")), (3, D("650")), (4, D("10"))]
 
@@ -219,7 +219,7 @@ def test_skew_split_join_equals_the_plain_join(tables):
         split = rel.skew_split_join(lines, dim, "meal_id", hot_keys=hot)
         plain = lines.join(dim, "meal_id")
         assert rows(split, "order_id", "meal_id", "meal_price") == rows(plain, "order_id", "meal_id", "meal_price")
-    priced = rel.priced_lines(lines, meals, max_broadcast_rows=0)
+    priced = rel.priced_lines(lines, meals, max_broadcast_bytes=0)
     assert rows(priced, "order_id", "meal_id", "revenue") == rows(rel.priced_lines(lines, meals), "order_id", "meal_id", "revenue")
 
 

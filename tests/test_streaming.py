@@ -67,7 +67,7 @@ def _meals(spark):
 def test_daily_revenue_closes_days_and_drops_late_lines(spark):
     meals = _meals(spark)
     target = _run_waves(spark, lambda s, t, c: orders.start_daily_revenue(s, meals, t, c))
-    got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    got = sorted(tuple(r) for r in orders.read_closed_days(spark, target).collect())
     # 2024-01-01: 2 x 10 once (the repeat counts once) + 1 x 3; the late line is not counted.
     # 2024-01-08 closes on 2024-01-16, passed by the last arrival; 2024-01-20 is still open.
     assert got == [
@@ -78,7 +78,7 @@ def test_daily_revenue_closes_days_and_drops_late_lines(spark):
 
 def test_order_load_keeps_each_distinct_line_once(spark):
     target = _run_waves(spark, lambda s, t, c: orders.start_order_load(s, t, c))
-    got = sorted((tuple(r) for r in spark.read.schema(ORDER_LINES).parquet(target).collect()), key=str)
+    got = sorted((tuple(r) for r in orders.read_loaded_lines(spark, target).collect()), key=str)
     want = sorted({r for wave in WAVES for r in wave}, key=str)
     assert got == want
 
@@ -119,3 +119,24 @@ def test_replayed_refresh_batch_changes_nothing(spark):
     got = kpi_refresh.current_kpis(spark, store)
     want = kpi_dashboard(spark.createDataFrame([r for wave in WAVES for r in wave], ORDER_LINES))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_lines_out_of_order_are_neither_lost_nor_doubled(spark):
+    # Made-up arrivals: the third file is days older than the second, and repeats a line.
+    waves = [WAVES[0], WAVES[2], [_line("2024-01-02", 8, 20, 1, 3, "2024-01-03 10:00:00"), WAVES[0][0]]]
+    target = _run_waves(spark, lambda s, t, c: orders.start_order_load(s, t, c), waves)
+    got = sorted((tuple(r) for r in orders.read_loaded_lines(spark, target).collect()), key=str)
+    assert got == sorted({r for wave in waves for r in wave}, key=str)
+    meals = _meals(spark)
+    target = _run_waves(spark, lambda s, t, c: orders.start_daily_revenue(s, meals, t, c), waves)
+    days = {r["order_date"]: r["revenue"] for r in orders.read_closed_days(spark, target).collect()}
+    assert days == {dt.date(2024, 1, 1): D("23.00"), dt.date(2024, 1, 2): D("30.00")}
+
+
+def test_a_half_written_batch_is_completed(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "lines")
+    batch = spark.createDataFrame([r for wave in WAVES for r in wave], ORDER_LINES)
+    orders.append_new_lines(batch.limit(3), target)
+    orders.append_new_lines(batch, target)
+    orders.append_new_lines(batch, target)
+    assert orders.read_loaded_lines(spark, target).count() == batch.distinct().count()
