@@ -203,6 +203,28 @@ def meal_period_sales(lines: DataFrame, meals: DataFrame, grain: str = "month")
     )
 
 
+def sold_margin(lines: DataFrame, meals: DataFrame, grain: str = "month") -> DataFrame:
+    """Units, revenue, cost of the units sold, and margin of each meal per period.
+
+    Cost and margin are null for a meal without a unit cost. Lines are added up before the
+    catalogue is joined, so a popular meal is one row per period there.
+    """
+    sold = (
+        lines.where(F.col("order_quantity").isNotNull() & F.col("meal_id").isNotNull())
+        .groupBy("meal_id", period_start("order_date", grain).alias("period"))
+        .agg(F.sum("order_quantity").alias("units"))
+    )
+    revenue, cost = F.col("units") * F.col("meal_price"), F.col("units") * F.col("meal_cost")
+    return sold.join(meals.select("meal_id", "meal_price", "meal_cost"), "meal_id").select(
+        "meal_id",
+        "period",
+        "units",
+        revenue.cast(MONEY).alias("revenue"),
+        cost.cast(MONEY).alias("sold_cost"),
+        (revenue - cost).cast(MONEY).alias("margin"),
+    )
+
+
 def daily_sales(lines: DataFrame, meals: DataFrame) -> DataFrame:
     """Revenue, units and distinct orders per order date over priced lines."""
     per_order = sales_by(lines, meals, ["order_date", "order_id"], with_units=True)

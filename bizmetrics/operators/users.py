@@ -341,3 +341,41 @@ def segment_retention(lines: DataFrame, segments: DataFrame) -> DataFrame:
     seg = current_segments(segments).select("user_id", "segment")
     pairs = activity(lines, "month").join(seg, "user_id", "left")
     return retention_from_activity(pairs, "month", by=("segment",))
+
+
+def eatery_retention(lines: DataFrame, meals: DataFrame) -> DataFrame:
+    """How many of each restaurant's monthly customers order again the next month, per quarter.
+
+    ``retained`` counts those who order anywhere, ``returned`` those who order from the same
+    restaurant. A null restaurant is a group of its own.
+    """
+    months = activity(lines, "month").withColumnRenamed("period", "month")
+
+    def next_month(*who: str):
+        following = F.lead("month").over(Window.partitionBy(*who).orderBy("month"))
+        return F.coalesce(following == F.add_months("month", 1), F.lit(False))
+
+    again = months.withColumn("again", next_month("user_id"))
+    visits = (
+        lines.where(F.col("user_id").isNotNull() & F.col("meal_id").isNotNull())
+        .select("meal_id", "user_id", period_start("order_date", "month").alias("month"))
+        .distinct()
+        .join(meals.select("meal_id", "eatery"), "meal_id")
+        .select("eatery", "user_id", "month")
+        .distinct()
+        .withColumn("back", next_month("eatery", "user_id"))
+    )
+    counted = (
+        visits.join(again, ["user_id", "month"])
+        .groupBy("eatery", period_start("month", "quarter").alias("period"))
+        .agg(
+            F.count("*").alias("customer_months"),
+            F.count_if("again").alias("retained"),
+            F.count_if("back").alias("returned"),
+        )
+    )
+    return counted.select(
+        "*",
+        ratio("retained", "customer_months", 2, result_type="decimal(20,2)").alias("retention_rate"),
+        ratio("returned", "customer_months", 2, result_type="decimal(20,2)").alias("return_rate"),
+    )

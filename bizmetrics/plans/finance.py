@@ -103,3 +103,8 @@ def meal_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
 def eatery_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue share of the ten biggest restaurants and the Herfindahl index."""
     return fin.eatery_concentration(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir), n=10)
+
+
+def meal_sold_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue minus the cost of the units sold, per meal and month, to price menus."""
+    return fin.sold_margin(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir))

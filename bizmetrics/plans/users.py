@@ -135,3 +135,8 @@ def monthly_kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each segment's monthly users active again the next calendar month."""
     return us.segment_retention(tb.order_lines(spark, data_dir), tb.user_segments(spark, data_dir))
+
+
+def eatery_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-month retention of each restaurant's customers per quarter."""
+    return us.eatery_retention(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir))

@@ -228,3 +228,27 @@ def test_repartitioned_input_changes_nothing(tables):
     a = us.kpi_dashboard(lines)
     b = us.kpi_dashboard(lines.repartition(7, "order_id"))
     assert rows(a, *a.columns) == rows(b, *b.columns)
+
+
+def test_margin_of_units_sold(tables):
+    lines, _, meals = tables
+    got = {(r["meal_id"], r["period"]): tuple(r)[2:] for r in fin.sold_margin(lines, meals).collect()}
+    assert got[(1, FEB)] == (12, D("120.00"), D("48.00"), D("72.00"))
+    assert got[(3, JAN)] == (6, D("300.00"), D("120.00"), D("180.00"))
+
+
+def test_retention_of_a_restaurants_customers(tables):
+    lines, _, meals = tables
+    got = {(r["eatery"], r["period"]): tuple(r)[2:] for r in us.eatery_retention(lines, meals).collect()}
+    # User 1 orders there in January and February, user 4 in May only.
+    assert got[("North Grill", JAN)] == (2, 1, 1, D("0.50"), D("0.50"))
+    assert got[("North Grill", dt.date(2021, 4, 1))] == (1, 0, 0, D("0.00"), D("0.00"))
+
+
+def test_profit_of_meals_without_a_restaurant(spark):
+    meals = spark.createDataFrame([(1, None, D("10"), D("4")), (2, "A", D("3"), D("1"))], MEALS)
+    day = dt.date(2021, 1, 1)
+    lines = spark.createDataFrame([(day, 1, 1, 1, 3, dt.datetime(2021, 1, 1)), (day, 1, 1, 2, 1, dt.datetime(2021, 1, 1))], ORDER_LINES)
+    stock = spark.createDataFrame([(day, 1, 5), (day, 2, 9)], STOCK)
+    got = {r["eatery"]: r["profit"] for r in fin.profit(lines, stock, meals).collect()}
+    assert got == {None: D("10.00"), "A": D("-6.00")}
