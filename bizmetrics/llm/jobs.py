@@ -73,7 +73,14 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Digests of every document's token ids and of the text decoded from them."""
+    """Digests of every document's token ids and of the text decoded from them.
+
+    Lowers the session's number of rows per Arrow batch, as ids and decoded texts take
+    several times the memory of the texts.
+    """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= 1000:
+        spark.conf.set(rows, "1000")
     tokenizer = read_tokenizer("word_bpe_49k.json", tokenizer_dir)
     ids = documents(spark, data_dir).select("doc_id", encode(F.col("text"), tokenizer).alias("ids"))
     return ids.select(
