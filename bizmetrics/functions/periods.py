@@ -29,6 +29,13 @@ def period_start(date: Column | str, grain: str = "month", week_start: int = 1)
     raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
 
 
+def shifted(period: Column | str, grain: str, n: int) -> Column:
+    """The start of the period ``n`` periods after the one that starts at ``period``."""
+    if grain in ("day", "week"):
+        return F.date_add(period, n * {"day": 1, "week": 7}[grain])
+    return F.add_months(period, n * {"month": 1, "quarter": 3, "year": 12}[grain])
+
+
 def month_start(date: Column | str) -> Column:
     return period_start(date, "month")
 

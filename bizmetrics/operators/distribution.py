@@ -206,10 +206,14 @@ def quartile_frame(df: DataFrame, value: str) -> DataFrame:
     )
 
 
+def in_iqr(value: str, quartiles: dict) -> Column:
+    """Whether ``p25 < value < p75``, both strict."""
+    return (F.col(value) > _lit(quartiles["p25"])) & (F.col(value) < _lit(quartiles["p75"]))
+
+
 def count_in_iqr(df: DataFrame, value: str, quartiles: dict) -> DataFrame:
-    """One row: ``users`` with ``p25 < value < p75``, both strict."""
-    inside = (F.col(value) > _lit(quartiles["p25"])) & (F.col(value) < _lit(quartiles["p75"]))
-    return df.agg(F.count_if(inside).alias("users"))
+    """One row: ``users`` for whom :func:`in_iqr` holds."""
+    return df.agg(F.count_if(in_iqr(value, quartiles)).alias("users"))
 
 
 def fences(quartiles: dict, k: float = 1.5) -> dict:
@@ -222,15 +226,20 @@ def fences(quartiles: dict, k: float = 1.5) -> dict:
     return {"iqr": iqr, "lower_fence": p25 - kk * iqr, "upper_fence": p75 + kk * iqr}
 
 
-def outliers(df: DataFrame, value: str, quartiles: dict, k: float = 1.5) -> DataFrame:
-    """Rows outside ``[p25 - k*iqr, p75 + k*iqr]``, with ``iqr`` and both fences.
+def is_outlier(value: str, quartiles: dict, k: float = 1.5) -> Column:
+    """Whether ``value`` lies outside ``[p25 - k*iqr, p75 + k*iqr]``.
 
     The comparison is exact in decimals; a value on a fence is not an outlier.
     """
     f = fences(quartiles, k)
     lo, hi = _lit(f["lower_fence"], "decimal(38,8)"), _lit(f["upper_fence"], "decimal(38,8)")
-    out = (F.col(value) < lo) | (F.col(value) > hi)
-    return df.where(out).select(
+    return (F.col(value) < lo) | (F.col(value) > hi)
+
+
+def outliers(df: DataFrame, value: str, quartiles: dict, k: float = 1.5) -> DataFrame:
+    """Rows for which :func:`is_outlier` holds, with ``iqr`` and both fences."""
+    f = fences(quartiles, k)
+    return df.where(is_outlier(value, quartiles, k)).select(
         "*", *[_lit(f[c], "decimal(38,8)").alias(c) for c in ("iqr", "lower_fence", "upper_fence")]
     )
 

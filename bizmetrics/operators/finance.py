@@ -4,6 +4,9 @@ Revenue is what users paid for priced order lines; cost is what the business pai
 stock it bought (not the cost of what it sold). Profit subtracts the two after each side
 has been aggregated on its own, because joining the raw facts would multiply rows.
 Restaurant names are compared exactly, and a missing name is a group of its own.
+
+``start`` and ``end`` keep a half-open range of order and stocking dates; either may be left
+out. ``months`` keeps those months of every year.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizmetrics.functions.numeric import MONEY, ratio
-from bizmetrics.functions.periods import in_months, period_start
+from bizmetrics.functions.periods import in_months, in_range, period_start
 from bizmetrics.operators.relations import (
     cost_by,
     costed_stock,
@@ -39,9 +42,12 @@ def join_on(
     return lt.join(rt, cond, how).select(*key_cols, *rest_l, *rest_r)
 
 
-def total_cost(stock: DataFrame, meals: DataFrame) -> DataFrame:
+def total_cost(
+    stock: DataFrame, meals: DataFrame, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """One row: ``cost``, the cost of all stock bought; null when nothing is costed."""
-    return costed_stock(stock, meals).agg(F.sum("cost").cast(MONEY).alias("cost"))
+    kept = stock.where(in_range("stocking_date", start, end))
+    return costed_stock(kept, meals).agg(F.sum("cost").cast(MONEY).alias("cost"))
 
 
 def user_bill(lines: DataFrame, meals: DataFrame, user_id: int) -> DataFrame:
@@ -56,22 +62,32 @@ def revenue_by_period(
     grain: str = "week",
     months: Sequence[int] | None = None,
     week_start: int = 1,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Revenue per period, optionally keeping only order dates in ``months`` of any year.
 
-    The month filter applies to the order date before truncation, so a week that starts in
+    The filters apply to the order date before truncation, so a week that starts in
     an earlier month is labelled with that earlier day but holds only the kept days.
     """
-    kept = lines if months is None else lines.where(in_months("order_date", list(months)))
+    kept = lines.where(in_range("order_date", start, end))
+    if months is not None:
+        kept = kept.where(in_months("order_date", list(months)))
     return sales_by(
         kept, meals, [period_start("order_date", grain, week_start).alias("period")]
     ).select("period", "revenue")
 
 
-def top_meals_by_cost(stock: DataFrame, meals: DataFrame, n: int = 5) -> DataFrame:
+def top_meals_by_cost(
+    stock: DataFrame,
+    meals: DataFrame,
+    n: int = 5,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
     """The ``n`` meals with the highest stock cost; ties go to the smaller ``meal_id``."""
     return (
-        cost_by(stock, meals, ["meal_id"])
+        cost_by(stock.where(in_range("stocking_date", start, end)), meals, ["meal_id"])
         .orderBy(F.desc("cost"), F.asc("meal_id"))
         .limit(n)
     )
@@ -82,14 +98,17 @@ def avg_period_cost(
     meals: DataFrame,
     months: Sequence[int] = (1, 2, 3, 4, 5, 6, 7, 8),
     grain: str = "month",
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """One row: ``avg_cost``, the mean of per-period stock cost over kept periods.
 
     A period is kept when its month of the year is in ``months``; the mean is rounded to
     cents, half away from zero, and is null when no period is kept.
     """
+    kept = stock.where(in_range("stocking_date", start, end))
     totals = cost_by(
-        stock, meals, [period_start("stocking_date", grain).alias("period")]
+        kept, meals, [period_start("stocking_date", grain).alias("period")]
     ).where(in_months("period", list(months)))
     return totals.agg(
         ratio(F.sum("cost"), F.count("*"), 2, numerator_scale=2).alias("avg_cost")
@@ -103,6 +122,8 @@ def revenue_and_cost(
     by_eatery: bool = False,
     grain: str | None = None,
     how: str = "inner",
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Revenue and cost side by side per eatery and/or period; ``how`` picks the join.
 
@@ -116,8 +137,8 @@ def revenue_and_cost(
         stock_keys.append(period_start("stocking_date", grain).alias("period"))
     meal_keys = ["eatery"] if by_eatery else []
     keys = meal_keys + keys
-    revenue = sales_by(lines, meals, line_keys, meal_keys=meal_keys)
-    cost = cost_by(stock, meals, stock_keys, meal_keys=meal_keys)
+    revenue = sales_by(lines.where(in_range("order_date", start, end)), meals, line_keys, meal_keys=meal_keys)
+    cost = cost_by(stock.where(in_range("stocking_date", start, end)), meals, stock_keys, meal_keys=meal_keys)
     joined = join_on(revenue, cost, keys, how)
     if how != "inner":
         joined = joined.withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(MONEY))
@@ -131,6 +152,8 @@ def profit(
     meals: DataFrame,
     by: str = "eatery",
     grain: str = "month",
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Revenue minus stock cost per restaurant (``by="eatery"``) or per ``grain`` period.
 
@@ -138,22 +161,27 @@ def profit(
     in period order for periods.
     """
     if by == "eatery":
-        out = revenue_and_cost(lines, stock, meals, by_eatery=True)
+        out = revenue_and_cost(lines, stock, meals, by_eatery=True, start=start, end=end)
         return out.select("eatery", "profit").orderBy(F.desc("profit"), F.asc_nulls_first("eatery"))
     if by == "period":
-        out = revenue_and_cost(lines, stock, meals, grain=grain)
+        out = revenue_and_cost(lines, stock, meals, grain=grain, start=start, end=end)
         return out.select("period", "profit").orderBy("period")
     raise ValueError("by must be 'eatery' or 'period'")
 
 
 def finance_summary(
-    lines: DataFrame, stock: DataFrame, meals: DataFrame, grain: str = "month"
+    lines: DataFrame,
+    stock: DataFrame,
+    meals: DataFrame,
+    grain: str = "month",
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Revenue, cost, profit and margin per period with sales or purchases.
 
     ``margin = profit / revenue`` to four decimals, null when revenue is 0.
     """
-    out = revenue_and_cost(lines, stock, meals, grain=grain, how="full")
+    out = revenue_and_cost(lines, stock, meals, grain=grain, how="full", start=start, end=end)
     return out.select(
         "period",
         "revenue",
@@ -164,17 +192,29 @@ def finance_summary(
 
 
 def eatery_period_pnl(
-    lines: DataFrame, stock: DataFrame, meals: DataFrame, grain: str = "month"
+    lines: DataFrame,
+    stock: DataFrame,
+    meals: DataFrame,
+    grain: str = "month",
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Revenue, cost and profit per (eatery, period) present on either side."""
-    out = revenue_and_cost(lines, stock, meals, by_eatery=True, grain=grain, how="full")
+    out = revenue_and_cost(lines, stock, meals, by_eatery=True, grain=grain, how="full", start=start, end=end)
     return out.select("eatery", "period", "revenue", "cost", "profit")
 
 
-def top_meals_by_revenue(lines: DataFrame, meals: DataFrame, n: int = 5) -> DataFrame:
+def top_meals_by_revenue(
+    lines: DataFrame,
+    meals: DataFrame,
+    n: int = 5,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
     """The ``n`` meals with the most revenue, with units and eatery; ties to smaller id."""
+    kept = lines.where(in_range("order_date", start, end))
     top = (
-        sales_by(lines, meals, ["meal_id"], with_units=True)
+        sales_by(kept, meals, ["meal_id"], with_units=True)
         .orderBy(F.desc("revenue"), F.asc("meal_id"))
         .limit(n)
     )

@@ -4,7 +4,7 @@ orders per user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizmetrics.functions.numeric import MONEY, integral_divide, ratio, to_units
@@ -13,11 +13,14 @@ from bizmetrics.operators.relations import registration_dates, sales_by, user_re
 from bizmetrics.operators.users import current_segments
 
 
+def mean_revenue() -> Column:
+    """Aggregate: mean of ``revenue`` to the cent, half away from zero."""
+    return ratio(F.sum("revenue"), F.count("*"), 2, numerator_scale=2)
+
+
 def arpu(revenue_per_user: DataFrame) -> DataFrame:
-    """One row: ``arpu``, mean revenue per user in cents (half away from zero)."""
-    return revenue_per_user.agg(
-        ratio(F.sum("revenue"), F.count("*"), 2, numerator_scale=2).alias("arpu")
-    )
+    """One row: ``arpu``, the mean revenue per user."""
+    return revenue_per_user.agg(mean_revenue().alias("arpu"))
 
 
 def period_arpu(
@@ -59,12 +62,11 @@ def arpu_by_segment(lines: DataFrame, meals: DataFrame, segments: DataFrame) ->
         .groupBy("segment")
         .agg(
             F.count("*").alias("users"),
-            ratio(F.sum("revenue"), F.count("*"), 2, numerator_scale=2).alias("arpu"),
+            mean_revenue().alias("arpu"),
         )
     )
 
 
-
 def period_order_value(lines: DataFrame, meals: DataFrame, grain: str = "month") -> DataFrame:
     """Per period: ``revenue``, distinct ``orders`` and ``order_value`` = revenue / orders.
 

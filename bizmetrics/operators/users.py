@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizmetrics.functions.numeric import MONEY, ratio
-from bizmetrics.functions.periods import months_between_periods, period_start
+from bizmetrics.functions.periods import months_between_periods, period_start, shifted
 from bizmetrics.operators.relations import activity, registration_dates, sized_dimension
 from bizmetrics.operators.series import growth_alerts
 
@@ -89,10 +89,9 @@ def retention_from_activity(
     ``by`` columns must be attributes of the user (such as a segment), so that a user's
     periods all fall in one group.
     """
-    step = {"month": 1, "quarter": 3, "year": 12}[grain]
     w = Window.partitionBy("user_id").orderBy("period")
     nxt = F.lead("period").over(w)
-    flagged = pairs.withColumn("kept", nxt == F.add_months("period", step))
+    flagged = pairs.withColumn("kept", nxt == shifted("period", grain, 1))
     return (
         flagged.groupBy(*by, "period")
         .agg(
@@ -112,14 +111,13 @@ def lifecycle(lines: DataFrame, grain: str = "month") -> DataFrame:
     New users are in their first active period; retained users were active in the
     previous calendar period; resurrected users were active before, but not then.
     """
-    step = {"month": 1, "quarter": 3, "year": 12}[grain]
     pairs = activity(lines, grain)
     w = Window.partitionBy("user_id").orderBy("period")
     prev = F.lag("period").over(w)
     labelled = pairs.withColumn(
         "state",
         F.when(prev.isNull(), "new")
-        .when(prev == F.add_months("period", -step), "retained")
+        .when(prev == shifted("period", grain, -1), "retained")
         .otherwise("resurrected"),
     )
     return labelled.groupBy("period").agg(
@@ -242,51 +240,46 @@ def segment_activity(lines: DataFrame, meals: DataFrame, segments: DataFrame) ->
     )
 
 
-def kpi_base(
-    lines: DataFrame,
-    first_order_dates: DataFrame | None = None,
-    registrations_by_month: DataFrame | None = None,
-) -> DataFrame:
+def kpi_base(lines: DataFrame, registrations_by_month: DataFrame | None = None) -> DataFrame:
     """Per-month counts behind the KPI report, one row per month with order lines.
 
     Columns: ``period, new_users, active_users, retained_users, orders, pairs`` where
-    ``pairs`` counts distinct (day, user) pairs. ``first_order_dates`` (``user_id,
-    first_order_date``) overrides the registration dates taken from ``lines``, so that a
-    caller holding only some months of lines can still count registrations correctly;
-    ``registrations_by_month`` (``period, new_users``) overrides the counts themselves.
+    ``pairs`` counts distinct (day, user) pairs. ``registrations_by_month`` (``period,
+    new_users``) overrides the registrations counted from ``lines``, for a caller that holds
+    only some months of them.
 
-    All user counts come from one shared set of distinct (day, user) pairs, so the lines
-    are scanned twice: once for those pairs and once for distinct orders.
+    All user counts come from one row per user and active month, so the lines are scanned
+    twice: once for those rows and once for distinct orders.
     """
-    day_users = _known_users(lines).select("order_date", "user_id").distinct()
-    if first_order_dates is None:
-        first_order_dates = day_users.groupBy("user_id").agg(
-            F.min("order_date").alias("first_order_date")
+    user_months = (
+        _known_users(lines)
+        .select("order_date", "user_id")
+        .distinct()
+        .groupBy("user_id", period_start("order_date", "month").alias("period"))
+        .agg(F.count("*").alias("days"))
+    )
+    w = Window.partitionBy("user_id").orderBy("period")
+    users = (
+        user_months.withColumn("first", F.lag("period").over(w).isNull())
+        .withColumn("kept", F.lead("period").over(w) == shifted("period", "month", 1))
+        .groupBy("period")
+        .agg(
+            F.count_if("first").alias("new_users"),
+            F.count("*").alias("active_users"),
+            F.count_if("kept").alias("retained_users"),
+            F.sum("days").alias("pairs"),
         )
-    regs = registrations_by_month
-    if regs is None:
-        regs = first_order_dates.groupBy(
-            period_start("first_order_date", "month").alias("period")
-        ).agg(F.count("*").alias("new_users"))
-    month = period_start("order_date", "month").alias("period")
-    pairs_per_month = day_users.groupBy(month).agg(F.count("*").alias("pairs"))
-    ret = retention_from_activity(day_users.select(month, "user_id").distinct()).select(
-        "period", "active_users", "retained_users"
     )
-    orders = order_counts(lines)
     # Every side holds one row per month, so these joins are between small tables.
-    return (
-        orders.join(regs, "period", "left")
-        .join(ret, "period", "left")
-        .join(pairs_per_month, "period", "left")
-        .select(
-            "period",
-            F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
-            "active_users",
-            "retained_users",
-            "orders",
-            "pairs",
-        )
+    if registrations_by_month is not None:
+        users = users.drop("new_users").join(registrations_by_month, "period", "left")
+    return order_counts(lines).join(users, "period", "left").select(
+        "period",
+        F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
+        "active_users",
+        "retained_users",
+        "orders",
+        "pairs",
     )
 
 
@@ -353,7 +346,7 @@ def eatery_retention(lines: DataFrame, meals: DataFrame) -> DataFrame:
 
     def next_month(*who: str):
         following = F.lead("month").over(Window.partitionBy(*who).orderBy("month"))
-        return F.coalesce(following == F.add_months("month", 1), F.lit(False))
+        return F.coalesce(following == shifted("month", "month", 1), F.lit(False))
 
     again = months.withColumn("again", next_month("user_id"))
     visits = (

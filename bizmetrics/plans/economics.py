@@ -138,17 +138,21 @@ def unit_economics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns the one-row unit-economics report."""
     ur, q = _revenue_base(spark, data_dir)
     lines = tb.order_lines(spark, data_dir)
-    # Every part is a global aggregate of exactly one row; the report gathers their values.
+    counts = ur.agg(
+        ue.mean_revenue().alias("arpu"),
+        F.count_if(dist.in_iqr("revenue", q)).alias("users_in_iqr"),
+        F.count_if(dist.is_outlier("revenue", q)).alias("outliers"),
+    ).first()
     row = {
         "paying_users": q["n"],
-        "arpu": ue.arpu(ur).first()["arpu"],
+        "arpu": counts["arpu"],
         "avg_orders": ue.avg_orders_per_user(rel.user_orders(lines)).first()["avg_orders"],
         "mean": q["mean"],
         "p25": None if q["p25"] is None else float(q["p25"]),
         "p50": None if q["p50"] is None else float(q["p50"]),
         "p75": None if q["p75"] is None else float(q["p75"]),
-        "users_in_iqr": dist.count_in_iqr(ur, "revenue", q).first()["users"],
-        "outliers": dist.outliers(ur, "revenue", q).count(),
+        "users_in_iqr": counts["users_in_iqr"],
+        "outliers": counts["outliers"],
         "skew": dist.skew_of(q),
     }
     out = spark.createDataFrame([row], SUMMARY_SCHEMA)

@@ -34,6 +34,9 @@ from bizmetrics.sources.tables import ORDER_LINES
 
 ORDER_COLUMNS = [f.name for f in ORDER_LINES.fields]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 #: A day is closed this many days after it ends; later lines for it are dropped.
 CLOSE_AFTER_DAYS = 7
 
@@ -48,6 +51,21 @@ def read_order_stream(
     return reader.parquet(source_dir)
 
 
+def start_with_disk_state(
+    spark: SparkSession, writer, trigger: str, processing_time: str | None
+) -> StreamingQuery:
+    """:func:`start_query` with state in RocksDB, so that it need not fit in executor memory.
+
+    A stream keeps the settings with which it starts; the session's own are put back.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return start_query(writer, trigger, processing_time)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def start_query(writer, trigger: str, processing_time: str | None) -> StreamingQuery:
     if trigger == "availableNow":
         return writer.trigger(availableNow=True).start()
@@ -196,7 +214,7 @@ def start_daily_revenue(
         .foreachBatch(close_days)
         .option("checkpointLocation", checkpoint)
     )
-    return start_query(writer, trigger, processing_time)
+    return start_with_disk_state(stream.sparkSession, writer, trigger, processing_time)
 
 
 def start_monthly_active_users(
@@ -226,4 +244,4 @@ def start_monthly_active_users(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return start_query(writer, trigger, processing_time)
+    return start_with_disk_state(stream.sparkSession, writer, trigger, processing_time)

@@ -18,6 +18,7 @@ from bizmetrics.operators import reports as rep
 from bizmetrics.operators import series as ser
 from bizmetrics.operators import unit_economics as ue
 from bizmetrics.operators import users as us
+from bizmetrics.operators.quality import quality_report
 from bizmetrics.sources.tables import MEALS, ORDER_LINES, STOCK
 
 JAN, FEB, MAR, MAY = (dt.date(2021, m, 1) for m in (1, 2, 3, 5))
@@ -252,3 +253,189 @@ def test_profit_of_meals_without_a_restaurant(spark):
     stock = spark.createDataFrame([(day, 1, 5), (day, 2, 9)], STOCK)
     got = {r["eatery"]: r["profit"] for r in fin.profit(lines, stock, meals).collect()}
     assert got == {None: D("10.00"), "A": D("-6.00")}
+
+
+def by_key(df, n=1):
+    """Rows as a dict from the first ``n`` columns to the others."""
+    out = {tuple(r)[:n]: tuple(r)[n:] for r in df.collect()}
+    return {k[0]: v for k, v in out.items()} if n == 1 else out
+
+
+def test_weekly_and_daily_retention(spark):
+    days = [(dt.date(2020, 12, 30), 1), (dt.date(2021, 1, 5), 1), (dt.date(2021, 1, 6), 2), (dt.date(2021, 1, 7), 2)]
+    lines = spark.createDataFrame(days, "order_date date, user_id bigint")
+    week = dt.date(2020, 12, 28)
+    assert by_key(us.retention(lines, "week")) == {week: (1, 1, D("1.00")), dt.date(2021, 1, 4): (2, 0, D("0.00"))}
+    assert by_key(us.lifecycle(lines, "week")) == {week: (1, 0, 0), dt.date(2021, 1, 4): (1, 1, 0)}
+    assert by_key(us.retention(lines, "day"))[dt.date(2021, 1, 6)] == (1, 1, D("1.00"))
+
+
+def test_date_ranges(tables):
+    lines, stock, meals = tables
+    assert fin.total_cost(stock, meals, start="2021-02-01", end="2021-04-01").first()["cost"] == D("165.00")
+    assert rows(fin.revenue_by_period(lines, meals, "month", start="2021-02-11"), "period", "revenue") == [
+        (FEB, D("10")),
+        (MAR, D("250")),
+        (MAY, D("130")),
+    ]
+    assert by_key(fin.top_meals_by_cost(stock, meals, end="2021-02-01")) == {3: (D("160"),), 1: (D("40"),)}
+    assert fin.avg_period_cost(stock, meals, start="2021-03-01").first()["avg_cost"] == D("75.00")
+    assert rows(fin.profit(lines, stock, meals, by="period", end="2021-02-01"), "period", "profit") == [(JAN, D("130"))]
+    assert by_key(fin.top_meals_by_revenue(lines, meals, n=1, start="2021-05-21")) == {3: ("South Bowl", 2, D("100"))}
+
+
+def test_stickiness_and_alerts(tables):
+    lines, _, _ = tables
+    assert by_key(us.stickiness(lines)) == {
+        JAN: (D("0.10"), 3, D("0.0323")),
+        FEB: (D("0.07"), 2, D("0.0357")),
+        MAR: (D("0.03"), 1, D("0.0323")),
+        MAY: (D("0.06"), 2, D("0.0323")),
+    }
+    assert by_key(us.mau_alerts(lines)) == {
+        JAN: (3, D("2.00"), False, "none"),
+        FEB: (2, D("-0.33"), True, "red"),
+        MAR: (1, D("-0.50"), True, "red"),
+        MAY: (2, D("1.00"), False, "none"),
+    }
+
+
+def test_kpi_report(tables):
+    lines, _, _ = tables
+    none = D("0.00")
+    assert by_key(us.kpi_dashboard(lines)) == {
+        JAN: (3, 3, 3, D("2.00"), 3, D("2.00"), D("0.33"), D("0.0323")),
+        FEB: (1, 4, 2, D("-0.33"), 2, D("-0.33"), none, D("0.0357")),
+        MAR: (0, 4, 1, D("-0.50"), 1, D("-0.50"), none, D("0.0323")),
+        MAY: (1, 5, 2, D("1.00"), 2, D("1.00"), none, D("0.0323")),
+    }
+
+
+def test_cohorts(tables):
+    lines, _, meals = tables
+    third = D("0.3333")
+    assert by_key(us.cohort_activity(lines), 2) == {
+        (JAN, 0): (3, 3, D("1.0000")),
+        (JAN, 1): (1, 3, third),
+        (JAN, 2): (1, 3, third),
+        (FEB, 0): (1, 1, D("1.0000")),
+        (FEB, 3): (1, 1, D("1.0000")),
+        (MAY, 0): (1, 1, D("1.0000")),
+    }
+    assert by_key(ue.cohort_revenue(lines, meals), 2) == {
+        (JAN, 0): (D("330"), D("330")),
+        (JAN, 1): (D("120"), D("450")),
+        (JAN, 2): (D("250"), D("700")),
+        (FEB, 0): (D("10"), D("10")),
+        (FEB, 3): (D("30"), D("40")),
+        (MAY, 0): (D("100"), D("100")),
+    }
+
+
+def test_stock_against_sales(tables):
+    lines, stock, meals = tables
+    assert by_key(fin.oversold_meals(lines, stock, meals), 2) == {
+        (2, JAN): (4, 0, 4),
+        (1, FEB): (12, 10, 2),
+        (4, FEB): (2, 0, 2),
+        (1, MAY): (3, 0, 3),
+        (3, MAY): (2, 0, 2),
+    }
+    through = by_key(fin.sell_through(lines, stock, meals), 2)
+    assert through[(1, JAN)] == (2, 10, D("0.2000"))
+    assert through[(2, JAN)] == (4, 0, None)
+    assert through[(5, dt.date(2021, 4, 1))] == (0, 10, D("0.0000"))
+
+
+def test_finance_reports(tables):
+    lines, stock, meals = tables
+    apr = dt.date(2021, 4, 1)
+    assert by_key(fin.finance_summary(lines, stock, meals)) == {
+        JAN: (D("330"), D("200"), D("130"), D("0.3939")),
+        FEB: (D("130"), D("45"), D("85"), D("0.6538")),
+        MAR: (D("250"), D("120"), D("130"), D("0.5200")),
+        apr: (D("0"), D("30"), D("-30"), None),
+        MAY: (D("130"), D("0"), D("130"), D("1.0000")),
+    }
+    pnl = by_key(fin.eatery_period_pnl(lines, stock, meals), 2)
+    assert len(pnl) == 8
+    assert pnl[("North Grill", JAN)] == (D("30"), D("40"), D("-10"))
+    assert pnl[("West Deli", apr)] == (D("0"), D("30"), D("-30"))
+    top = by_key(fin.eatery_concentration(lines, meals, n=1))
+    assert top[JAN] == (2, D("330"), D("300"), D("0.9091"), D("0.8347"))
+    value = by_key(ue.period_order_value(lines, meals))
+    assert value[JAN] == (D("330"), 3, D("110.00")) and value[MAY] == (D("130"), 2, D("65.00"))
+
+
+def test_new_and_returning_users_and_best_users(tables):
+    lines, _, meals = tables
+    assert by_key(us.new_vs_returning_revenue(lines, meals)) == {
+        JAN: (D("330"), D("0")),
+        FEB: (D("10"), D("120")),
+        MAR: (D("0"), D("250")),
+        MAY: (D("100"), D("30")),
+    }
+    assert rows(rep.top_users_per_period(lines, n=1), "period", "user_id", "orders", "rank") == [
+        (JAN, 1, 1, 1),
+        (FEB, 1, 1, 1),
+        (MAR, 2, 1, 1),
+        (MAY, 4, 1, 1),
+    ]
+
+
+def test_customer_segments(spark, tables):
+    lines, _, meals = tables
+    day = dt.datetime(2021, 1, 1)
+    segments = spark.createDataFrame(
+        [(1, "office", day), (1, "family", day + dt.timedelta(1)), (2, "family", day)],
+        "user_id bigint, segment string, updated_at timestamp_ntz",
+    )
+    assert by_key(ue.arpu_by_segment(lines, meals, segments)) == {"family": (2, D("225.00")), None: (3, D("130.00"))}
+    kept = by_key(us.segment_retention(lines, segments), 2)
+    assert kept[("family", JAN)] == (2, 1, D("0.50")) and kept[(None, MAY)] == (2, 0, D("0.00"))
+
+
+def test_defect_report(tables):
+    lines, stock, meals = tables
+    odd = lines.limit(0).union(lines.where("order_id = 108")).union(lines.where("order_id = 108"))
+    unknown = lines.where("order_id = 107").withColumn("meal_id", F.lit(99).cast("long")).withColumn("order_quantity", F.lit(0))
+    late = lines.where("order_id = 106").withColumn("received_at", F.lit("2021-03-13 00:00:00").cast("timestamp_ntz"))
+    nobody = late.withColumn("user_id", F.lit(None).cast("long"))
+    got = by_key(quality_report(odd.union(unknown).union(late).union(nobody), stock, meals), 2)
+    assert {check: n for (table, check), (n,) in got.items() if table == "order_lines"} == {
+        "rows": 5,
+        "repeated_rows": 1,
+        "null_user": 1,
+        "null_meal": 0,
+        "unknown_meal": 1,
+        "null_quantity": 0,
+        "nonpositive_quantity": 1,
+        "late_over_7_days": 2,
+    }
+    assert got[("stock", "rows")] == (6,) and got[("stock", "not_first_of_month")] == (0,)
+
+
+def test_date_labels(spark):
+    days = spark.createDataFrame([(dt.date(2018, 6, 1),), (dt.date(2021, 9, 4),)], "order_date date")
+    got = by_key(rep.date_report(days, ["custom", "long", "executive", "full", "short"]))
+    assert got == {
+        dt.date(2018, 6, 1): (
+            "01 viernes, junio 2018",
+            "viernes, 1 de junio de 2018",
+            "viernes 01, junio de 2018",
+            "viernes 01 de junio del 2018",
+            "vie 01-jun 2018",
+        ),
+        dt.date(2021, 9, 4): (
+            "04 sábado, setiembre 2021",
+            "sábado, 4 de setiembre de 2021",
+            "sábado 04, setiembre de 2021",
+            "sábado 04 de setiembre del 2021",
+            "sáb 04-set 2021",
+        ),
+    }
+
+
+def test_the_mean_is_not_rounded(spark):
+    revenue = spark.createDataFrame([(1, D("100")), (2, D("100")), (3, D("100.01"))], "user_id int, revenue decimal(38,2)")
+    assert dist.quartile_frame(revenue, "revenue").first()["mean"] == 300.01 / 3

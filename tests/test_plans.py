@@ -6,8 +6,10 @@ import io
 import pytest
 
 from bizmetrics.plans import result_sql_names
+from bizmetrics.operators.users import kpi_dashboard
 from bizmetrics.plans import economics, finance, reports
 from bizmetrics.plans.jobs import find_job
+from bizmetrics.sources.tables import order_lines
 from tests.conftest import data_dir
 
 
@@ -48,3 +50,8 @@ def test_small_catalogue_is_broadcast_and_only_used_columns_are_read(spark):
 def test_top_users_per_month_limits_rows_before_the_shuffle(spark):
     text = plan(reports.top_users_each_month(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_the_kpi_report_scans_the_lines_twice(spark):
+    text = plan(kpi_dashboard(order_lines(spark, data_dir("sf0.001"))))
+    assert text.split("\n\n")[0].count("Scan parquet") == 2
