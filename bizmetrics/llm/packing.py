@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from bisect import bisect_left, insort
 from functools import lru_cache
@@ -14,28 +15,46 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizmetrics.llm.bpe import byte_characters
+from bizmetrics.llm.bpe import SPACE, byte_characters
 from bizmetrics.llm.frames import store
 
 #: How byte-level tokenizers cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of 10,000 characters or more.
+LONG_SPACE = re.compile(f"(?<!{SPACE.pattern[:-1]}){SPACE.pattern[:-1]}{{10000,}}")
 
 Bins = list[list[int]]
 
 
 @lru_cache(2)
-def _encoding(tokenizer: str) -> tiktoken.Encoding:
-    """A byte-level tokenizer file in the form of its ranked byte strings."""
+def _encodings(tokenizer: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """A byte-level tokenizer file as ranked byte strings: one that cuts texts, one that doesn't."""
     told = json.loads(tokenizer)
     special = {t["content"]: t["id"] for t in told["added_tokens"]}
     byte_of = {c: b for b, c in enumerate(byte_characters())}
     ranks = {bytes(byte_of[c] for c in t): i for t, i in told["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return (
+        tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special),
+        tiktoken.Encoding("whole", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}),
+    )
+
+
+def token_ids(text: str, tokenizer: str) -> np.ndarray:
+    """Ids of ``text``. Very long white space is encoded apart, as the pattern can't hold it."""
+    cutting, whole = _encodings(tokenizer)
+    special = tuple(cutting.special_tokens_set)
+    out, last = [], 0
+    for m in LONG_SPACE.finditer(text):
+        # The pattern leaves the last space to the word that follows.
+        end = m.end() - (m.end() < len(text) and not text.startswith(special, m.end()))
+        out += [cutting.encode_to_numpy(text[last : m.start()], allowed_special="all"), whole.encode_to_numpy(text[m.start() : end])]
+        last = end
+    return np.concatenate([*out, cutting.encode_to_numpy(text[last:], allowed_special="all")])
 
 
-def _cut(text: str, encoding: tiktoken.Encoding, size: int, end_id: int) -> list[dict]:
+def _cut(text: str, tokenizer: str, size: int, end_id: int) -> list[dict]:
     """Pieces of one document: all of ``size`` tokens but the first, which has the rest."""
-    ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+    ids = np.append(token_ids(text, tokenizer), end_id).astype("<u4")
     first = len(ids) % size or size
     bounds = [0, *range(first, len(ids) + 1, size)]
     return [
@@ -143,9 +162,8 @@ def pack(
 
     @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
-        encoding = _encoding(tokenizer)
         kind = pa.list_(pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}))
-        return pa.array([_cut(t.as_py() or "", encoding, size, end_id) for t in texts], kind)
+        return pa.array([_cut(t.as_py() or "", tokenizer, size, end_id) for t in texts], kind)
 
     cut_up = docs.select(F.col(id_col).alias("id"), cut(F.coalesce(F.col(text_col), F.lit(""))).alias("cut"))
     pieces = store(cut_up.select("id", F.explode("cut").alias("p")).select("id", "p.*", F.monotonically_increasing_id().alias("key")), "packing")
