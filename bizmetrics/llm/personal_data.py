@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bizmetrics.llm.frames import let, thinned
+from bizmetrics.llm.frames import thinned
 from bizmetrics.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -23,6 +22,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Every kind holds a digit or an at sign, so the tagger looks only around these.
 ANCHORS = re.compile("[0-9@]+")
 WINDOW, STRIDE = 64, 32
+#: Characters that are scored together, or one longer stretch.
+TOGETHER = 1 << 14
 
 Span = tuple[str, int, int]
 
@@ -116,28 +117,49 @@ def training_windows(texts: list[str], seed: int = 1) -> tuple[np.ndarray, np.nd
     return np.array(codes).reshape(-1, WINDOW), np.array(tags).reshape(-1, WINDOW)
 
 
-def _tag(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """Spans that the tagger finds in each text.
+def _groups(texts: list[str]) -> Iterator[list[tuple[int, int, int]]]:
+    """Stretches of all texts (text, start, end), taken together until they are long enough."""
+    group, size = [], 0
+    for n, text in enumerate(texts):
+        for start, end in _stretches(text):
+            group.append((n, start, end))
+            size += end - start
+            if size >= TOGETHER:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
 
-    Windows overlap by half; their scores are merged, those near the middle of a window
-    counting most, and each stretch around digits or at signs is decoded as a whole.
+def _merged_scores(stretches: list[str], tagger: Tagger) -> Iterator[np.ndarray]:
+    """Scores (character, tag) of each stretch, merged from its windows.
+
+    Windows overlap by half, and those in whose middle a character is count most for it.
     """
-    weight = np.minimum(np.arange(WINDOW) + 1, WINDOW - np.arange(WINDOW)).astype(np.float32)[:, None]
+    step = np.arange(WINDOW)
+    weight = np.minimum(step + 1, WINDOW - step).astype(np.float32)[:, None]
+    sizes = [max(WINDOW, -(-len(s) // STRIDE) * STRIDE) for s in stretches]
+    first = np.cumsum([0, *sizes])
+    codes = Tagger.codes("".join(s.ljust(size) for s, size in zip(stretches, sizes))).astype(np.uint8)
+    windows = np.concatenate([np.arange(a, a + size - WINDOW + 1, STRIDE) for a, size in zip(first, sizes)])
+    total, share = np.zeros((len(codes), len(KINDS) + 1), np.float32), np.zeros((len(codes), 1), np.float32)
+    for i in range(0, len(windows), 1024):
+        at = windows[i : i + 1024, None] + step
+        scores = tagger.scores(codes[at]) * weight
+        # Every other window is clear of the one before.
+        for odd in (0, 1):
+            total[at[odd::2]] += scores[odd::2]
+            share[at[odd::2]] += weight
+    for a, s in zip(first, stretches):
+        yield total[a : a + len(s)] / share[a : a + len(s)]
+
+
+def _tag(texts: list[str], tagger: Tagger) -> list[list[Span]]:
+    """Spans that the tagger finds in each text; each stretch is decoded as a whole."""
     out: list[list[Span]] = [[] for _ in texts]
-    found = ((n, a, b) for n, text in enumerate(texts) for a, b in _stretches(text))
-    while group := list(islice(found, 256)):
-        sizes = [max(WINDOW, -(-(b - a) // STRIDE) * STRIDE) for _, a, b in group]
-        codes = [Tagger.codes(texts[n][a:b].ljust(size)) for (n, a, b), size in zip(group, sizes)]
-        windows = np.concatenate([np.lib.stride_tricks.sliding_window_view(c, WINDOW)[::STRIDE] for c in codes])
-        scores = np.concatenate([tagger.scores(windows[i : i + 1024]) for i in range(0, len(windows), 1024)])
-        first = 0
-        for (n, start, end), size in zip(group, sizes):
-            total, share = np.zeros((size, len(KINDS) + 1), np.float32), np.zeros((size, 1), np.float32)
-            for at in range(0, size - WINDOW + 1, STRIDE):
-                total[at : at + WINDOW] += scores[first] * weight
-                share[at : at + WINDOW] += weight
-                first += 1
-            tags = tagger.decode((total / share)[: end - start])
+    for group in _groups(texts):
+        for (n, start, _), scores in zip(group, _merged_scores([texts[n][a:b] for n, a, b in group], tagger)):
+            tags = tagger.decode(scores)
             edges = [0, *(np.flatnonzero(np.diff(tags)) + 1).tolist(), len(tags)]
             for a, b in zip(edges, edges[1:]):
                 if tags[a]:
@@ -188,6 +210,17 @@ def fit_tagger(docs: DataFrame, text_col: str = "text", sample: int = 600, longe
     return Tagger(len(KINDS) + 1).fit(codes, tags) if tags.any() else None
 
 
+def _spans_in_blocks(texts: pa.Array, parameters: dict | None) -> Iterator[tuple[str | None, list]]:
+    """Each text with its spans; a null text has none."""
+    tagger = None
+    if parameters:
+        tagger = Tagger(len(KINDS) + 1)
+        tagger.p = parameters
+    for i in range(0, len(texts), 512):
+        rows = texts[i : i + 512].to_pylist()
+        yield from zip(rows, spans_of([t or "" for t in rows], tagger))
+
+
 def personal_data(text: Column, tagger: Tagger | None) -> Column:
     """Array of (kind, start, end, by_pattern) for each text, in code points, end exclusive.
 
@@ -198,37 +231,32 @@ def personal_data(text: Column, tagger: Tagger | None) -> Column:
 
     @F.arrow_udf("array<struct<kind:string,start:bigint,end:bigint,by_pattern:boolean>>")
     def spans(texts: pa.Array) -> pa.Array:
-        own = None
-        if parameters:
-            own = Tagger(len(KINDS) + 1)
-            own.p = parameters
         kind = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}))
         names = ("kind", "start", "end", "by_pattern")
-        rows = (r for i in range(0, len(texts), 512) for r in spans_of(texts[i : i + 512].to_pylist(), own))
-        return pa.array([[dict(zip(names, s)) for s in row] for row in rows], kind)
+        return pa.array([[dict(zip(names, s)) for s in row] for _, row in _spans_in_blocks(texts, parameters)], kind)
+
+    return spans(text)
+
 
-    return spans(F.coalesce(text, F.lit("")))
+def _mask(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
+    """``text`` with its spans replaced; of spans that overlap, the first names what replaces them all."""
+    out, last = [], 0
+    for kind, start, end, _ in sorted(spans, key=lambda s: (s[1], s[2])):
+        if start >= last:
+            out += [text[last:start], f"[{kind}]"]
+        last = max(last, end)
+    return "".join([*out, text[last:]])
 
 
 def masked(text: Column, tagger: Tagger | None) -> Column:
     """Each text with its personal data replaced by the kind in brackets, such as ``[email]``.
 
-    Of spans that overlap, the first one names what replaces them all. A null stays null.
+    A null stays null.
     """
-    spans = personal_data(text, tagger)
-
-    def one(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["end"] + 1, span["start"] - state["end"])
-        more = F.concat(gap, F.lit("["), span["kind"], F.lit("]"))
-        out = F.when(span["start"] >= state["end"], F.concat(state["out"], more)).otherwise(state["out"])
-        return F.struct(out.alias("out"), F.greatest(state["end"], span["end"].cast("int")).alias("end"))
-
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].cast("int").alias("start"), s["end"], s["kind"])))
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("end"))
-    rest = F.length(text)
-    return let(
-        by_start,
-        lambda found: F.when(F.size(found) == 0, text).otherwise(
-            F.aggregate(found, start, one, lambda s: F.concat(s["out"], F.substring(text, s["end"] + 1, rest)))
-        ),
-    )
+    parameters = tagger.p if tagger else None
+
+    @F.arrow_udf("string")
+    def replaced(texts: pa.Array) -> pa.Array:
+        return pa.array([t and _mask(t, s) for t, s in _spans_in_blocks(texts, parameters)], pa.string())
+
+    return replaced(text)

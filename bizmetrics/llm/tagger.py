@@ -123,12 +123,13 @@ class Tagger:
 
     def decode(self, s: np.ndarray) -> np.ndarray:
         """The best chain of tags for the scores (step, tag) of one stretch of text."""
-        best, came = s[0], []
-        for now in s[1:]:
+        best = s[0].astype(np.float64)
+        came = np.zeros(s.shape, np.uint8)
+        for step in range(1, len(s)):
             paths = best[:, None] + self.p["chain"]
-            came.append(paths.argmax(0))
-            best = paths.max(0) + now
-        tags = [int(best.argmax())]
-        for c in reversed(came):
-            tags.append(int(c[tags[-1]]))
-        return np.array(tags[::-1])
+            came[step] = paths.argmax(0)
+            best = paths.max(0) + s[step]
+        tags = np.full(len(s), best.argmax())
+        for step in range(len(s) - 1, 0, -1):
+            tags[step - 1] = came[step, tags[step]]
+        return tags

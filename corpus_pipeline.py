@@ -25,11 +25,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near duplicates."""
-    groups = near_duplicates(docs, shingle=4, max_bits=4)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    """Keep one document of every group of near duplicates: the one with the least id.
+
+    Documents without an id come last; among equal ids, a hash of the text decides.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", F.xxhash64("text").alias("hash"))
+    keyed = docs.withColumn("_document", key)
+    groups = near_duplicates(keyed, id_col="_document", shingle=4, max_bits=4)
+    first = groups.filter(F.col("_document") == F.col("component_id")).select("_document")
+    return keyed.join(first, "_document", "left_semi").dropDuplicates(["_document"]).select(docs.columns)
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
