@@ -39,9 +39,13 @@ def _encodings(tokenizer: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
     )
 
 
-def token_ids(text: str, tokenizer: str) -> np.ndarray:
-    """Ids of ``text``. Very long white space is encoded apart, as the pattern can't hold it."""
-    cutting, whole = _encodings(tokenizer)
+def token_ids(text: str, encodings: tuple[tiktoken.Encoding, tiktoken.Encoding]) -> np.ndarray:
+    """Ids of ``text``. White space too long for the pattern's search is encoded apart."""
+    cutting, whole = encodings
+    try:
+        return cutting.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        pass
     special = tuple(cutting.special_tokens_set)
     out, last = [], 0
     for m in LONG_SPACE.finditer(text):
@@ -52,9 +56,9 @@ def token_ids(text: str, tokenizer: str) -> np.ndarray:
     return np.concatenate([*out, cutting.encode_to_numpy(text[last:], allowed_special="all")])
 
 
-def _cut(text: str, tokenizer: str, size: int, end_id: int) -> list[dict]:
+def _cut(text: str, encodings: tuple[tiktoken.Encoding, tiktoken.Encoding], size: int, end_id: int) -> list[dict]:
     """Pieces of one document: all of ``size`` tokens but the first, which has the rest."""
-    ids = np.append(token_ids(text, tokenizer), end_id).astype("<u4")
+    ids = np.append(token_ids(text, encodings), end_id).astype("<u4")
     first = len(ids) % size or size
     bounds = [0, *range(first, len(ids) + 1, size)]
     return [
@@ -162,8 +166,9 @@ def pack(
 
     @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
+        encodings = _encodings(tokenizer)
         kind = pa.list_(pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}))
-        return pa.array([_cut(t.as_py() or "", tokenizer, size, end_id) for t in texts], kind)
+        return pa.array([_cut(t.as_py() or "", encodings, size, end_id) for t in texts], kind)
 
     cut_up = docs.select(F.col(id_col).alias("id"), cut(F.coalesce(F.col(text_col), F.lit(""))).alias("cut"))
     pieces = store(cut_up.select("id", F.explode("cut").alias("p")).select("id", "p.*", F.monotonically_increasing_id().alias("key")), "packing")
