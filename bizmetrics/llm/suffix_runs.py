@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from bizmetrics.llm.exchange import (
@@ -25,7 +26,12 @@ from bizmetrics.llm.texts import OF_BYTE, Rolling, Texts, mix
 
 GRAM = 32
 NONE = np.uint64((1 << 64) - 1)
-RUNS = "bucket int, chunk int, shared binary, lengths binary, rest binary, twice binary, memo binary"
+#: Stretches around an anchor found more often than this are not merged in one place.
+CROWD = 10_000
+COUNTED = f"{ASKED}, counts binary"
+CROWDS = f"{ANSWERED}, crowded binary"
+#: A row holds either a run of stretches or hashes of windows.
+RUNS = "bucket int, chunk int, shared binary, lengths binary, rest binary, hashes binary, twice binary, memo binary"
 
 
 def common(a: bytes, b: bytes, known: int = 0) -> int:
@@ -125,13 +131,33 @@ class _Anchors:
             self.key, chosen = mix(least), mix(chosen)
         self.asked = Questions(chosen, buckets)
 
-    def contexts(self, texts: Texts, known: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, number of windows and anchor of each stretch of windows with a known anchor."""
+    def ask(self, chunk: int) -> pa.Table:
+        """The question about all anchors, with how often each occurs in the chunk."""
+        counts, cuts = self.asked.counts.astype(np.uint32), self.asked.cuts
+        own = [counts[i:j].tobytes() for i, j in zip(cuts, cuts[1:]) if i < j]
+        return self.asked.ask(chunk).append_column("counts", pa.array(own, pa.binary()))
+
+    def answered(self, answers: pa.Table) -> np.ndarray:
+        """Two rows of one truth value per distinct anchor: found again, and crowded."""
+        out = np.zeros((2, len(self.asked.values)), bool)
+        for row, column in zip(out, ("bits", "crowded")):
+            bits = pa.table({"bucket": answers.column("bucket"), "bits": answers.column(column)})
+            row[self.asked.where] = self.asked.answered(bits)
+        return out
+
+    def windows(self, known: np.ndarray) -> np.ndarray:
+        """Whether each window has a known anchor and lies within one text."""
         values = self.asked.values[known]
-        if not len(values) or not len(self.key):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), values[:0]
+        if not len(values):
+            return np.zeros(len(self.inside), bool)
         place = np.minimum(np.searchsorted(values, self.key), len(values) - 1)
-        wanted = self.inside & (values[place] == self.key)
+        return self.inside & (values[place] == self.key)
+
+    def contexts(self, known: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, number of windows and anchor of each stretch of windows with a known anchor."""
+        wanted = self.windows(known)
+        if not wanted.any():
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), self.key[:0]
         change = np.ones(len(wanted), bool)
         change[1:] = (self.key[1:] != self.key[:-1]) | (wanted[1:] != wanted[:-1])
         first = np.flatnonzero(change)
@@ -144,11 +170,31 @@ class _Anchors:
         return starts, sizes, self.key[starts]
 
 
+def _answer_anchors(asked: pa.Table, crowd: int) -> pa.Table:
+    """Answer which anchors of one bucket occur again, and which more than ``crowd`` times."""
+    hashes, counts = (
+        [np.frombuffer(x, kind) for x in asked.column(name).to_pylist()]
+        for name, kind in (("hashes", np.uint64), ("counts", np.uint32))
+    )
+    _, where = np.unique(np.concatenate(hashes), return_inverse=True)
+    crowded = np.bincount(where, np.concatenate(counts))[where] > crowd
+    bits = [np.packbits(x).tobytes() for x in np.split(crowded, np.cumsum([len(h) for h in hashes])[:-1])]
+    return answer(asked).append_column("crowded", pa.array(bits, pa.binary()))
+
+
 class _Runs:
-    """A chunk's stretches of windows as sorted strings for each bucket, without repeats."""
+    """A chunk's stretches of windows as sorted strings for each bucket, without repeats.
+
+    Of windows with a crowded anchor it holds the starts and hashes instead.
+    """
 
     def __init__(self, texts: Texts, anchors: _Anchors, known: np.ndarray, window: int, buckets: int):
-        self.starts, self.sizes, key = anchors.contexts(texts, known, window)
+        found, crowded = known
+        self.buckets = buckets
+        self.crowded = np.flatnonzero(anchors.windows(crowded))
+        hashes = texts.rolling().of(self.crowded, self.crowded + window) if len(self.crowded) else np.zeros(0, np.uint64)
+        self.asked = Questions(hashes, buckets)
+        self.starts, self.sizes, key = anchors.contexts(found & ~crowded, window)
         bucket = ((key >> np.uint64(32)).astype(np.int64) * buckets) >> 32
         data = texts.data.tobytes()
         self.of_bucket: dict[int, dict[bytes, list[int]]] = {}
@@ -162,8 +208,16 @@ class _Runs:
             shared, lengths, rest = front_code(strings)
             twice = np.packbits([len(found[s]) > 1 for s in strings]).tobytes()
             rows.append({"bucket": b, "chunk": chunk, "shared": shared, "lengths": lengths, "rest": rest, "twice": twice, "memo": None if rows else memo})
+        # Buckets of hashes are numbered after those of stretches.
+        rows += [{**r, "bucket": r["bucket"] + self.buckets} for r in self.asked.ask(chunk, memo).to_pylist()]
         return table(rows, RUNS)
 
+    def crowded_again(self, answers: pa.Table) -> np.ndarray:
+        """Starts of the windows with a crowded anchor that occur more than once."""
+        bucket = pc.subtract(answers.column("bucket"), self.buckets)
+        own = pa.table({"bucket": bucket, "bits": answers.column("bits")}).filter(pc.greater_equal(bucket, 0))
+        return self.crowded[self.asked.answered(own)]
+
 
 def _merge_bucket(asked: pa.Table, window: int) -> pa.Table:
     """Merge the runs of one bucket and tell which windows in them occur more than once."""
@@ -208,7 +262,9 @@ def remove_repeated_bytes(
     suffixes cut to the length that matters: every chunk of documents sorts its own, sends
     them front-coded to the bucket of their anchor, and the bucket merges the sorted runs
     by their common prefixes. Equal stretches fall together; the windows in those that are
-    left are compared by a 64-bit hash.
+    left are compared by a 64-bit hash. An anchor that very many documents hold between
+    different texts would fill one bucket: the windows around it are hashed by their chunks
+    instead, and the hashes dealt over all buckets.
 
     Returns one row per input row: the id, the columns in ``carry``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (removed stretches) and ``kept``, the other bytes, which may
@@ -217,29 +273,35 @@ def remove_repeated_bytes(
     """
     carry = carry or []
     rows, buckets = chunked(docs, id_col, text_col, carry)
+    crowd = CROWD
 
     def ask_anchors(chunk: pa.Table) -> pa.Table:
-        return _Anchors(in_order(chunk)[1], window, buckets).asked.ask(chunk.column("chunk")[0].as_py())
+        return _Anchors(in_order(chunk)[1], window, buckets).ask(chunk.column("chunk")[0].as_py())
 
     def send_runs(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         if not (chunk.num_rows and answers.num_rows):
             return table([], RUNS)
         texts = in_order(chunk)[1]
         anchors = _Anchors(texts, window, buckets)
-        known = np.zeros(len(anchors.asked.values), bool)
-        known[anchors.asked.where] = anchors.asked.answered(answers)
+        known = anchors.answered(answers)
         runs = _Runs(texts, anchors, known, window, buckets)
         return runs.send(chunk.column("chunk")[0].as_py(), np.packbits(known).tobytes())
 
+    def settle(asked: pa.Table) -> pa.Table:
+        return answer(asked) if asked.column("hashes")[0].is_valid else _merge_bucket(asked, window)
+
     def remove(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         chunk, texts = in_order(chunk)
         gone = np.zeros(len(texts.data) + 1, np.int32)
         if answers.num_rows:
             anchors = _Anchors(texts, window, buckets)
             memo = next(m for m in answers.column("memo").to_pylist() if m is not None)
-            known = np.unpackbits(np.frombuffer(memo, np.uint8), count=len(anchors.asked.values)).astype(bool)
-            runs = _Runs(texts, anchors, known, window, buckets)
-            for row in answers.select(["bucket", "bits"]).to_pylist():
+            known = np.unpackbits(np.frombuffer(memo, np.uint8), count=2 * len(anchors.asked.values)).astype(bool)
+            runs = _Runs(texts, anchors, known.reshape(2, -1), window, buckets)
+            again = runs.crowded_again(answers)
+            gone[again] += 1
+            gone[again + window] -= 1
+            for row in answers.filter(pc.less(answers.column("bucket"), buckets)).select(["bucket", "bits"]).to_pylist():
                 bits, at = np.unpackbits(np.frombuffer(row["bits"], np.uint8)), 0
                 for _, places in sorted(runs.of_bucket[row["bucket"]].items()):
                     size = int(runs.sizes[places[0]])
@@ -260,8 +322,8 @@ def remove_repeated_bytes(
         return result(chunk, columns)
 
     chunks = rows.groupBy("chunk")
-    known = chunks.applyInArrow(ask_anchors, ASKED).groupBy("bucket").applyInArrow(answer, ANSWERED)
+    known = chunks.applyInArrow(ask_anchors, COUNTED).groupBy("bucket").applyInArrow(lambda asked: _answer_anchors(asked, crowd), CROWDS)
     sent = chunks.cogroup(known.groupBy("chunk")).applyInArrow(send_runs, RUNS)
-    found = sent.groupBy("bucket").applyInArrow(lambda asked: _merge_bucket(asked, window), ANSWERED)
+    found = sent.groupBy("bucket").applyInArrow(settle, ANSWERED)
     schema = result_schema(rows, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return named(chunks.cogroup(found.groupBy("chunk")).applyInArrow(remove, schema), id_col, carry)
