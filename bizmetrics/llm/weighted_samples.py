@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,49 +15,28 @@ from bizmetrics.llm.frames import store
 from bizmetrics.llm.texts import Rolling, blocks, mix
 
 SAMPLES = 64
-#: Terms share their random draws with one in this many others, but never their samples.
-DRAWS = 1 << 15
+#: Each sample orders all terms by their hash times an odd number of its own.
+FACTORS = np.random.Generator(np.random.PCG64(8)).integers(1, 1 << 63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Terms drawn for together, to bound the memory that a long text takes.
+TOGETHER = 512
 #: Texts compared together by one task.
 GROUP = 256
 
 
-@cache
-def _draws() -> tuple[np.ndarray, ...]:
-    """Per term and sample: r and log c (r, c gamma-distributed with shape 2), and b (uniform).
-
-    The last array is log a of a term that occurs once, where b alone decides.
-    """
-    random = np.random.Generator(np.random.PCG64(8))
-    shape = (DRAWS, SAMPLES)
-    r = random.gamma(2, 1, shape).astype(np.float32)
-    c = np.log(random.gamma(2, 1, shape)).astype(np.float32)
-    b = random.random(shape, np.float32)
-    return r, c, b, c + r * b - r
-
-
 def _sample(terms: np.ndarray) -> np.ndarray:
     """The samples of one text from the hashes of its terms, repeats included.
 
-    Each sample is the least log a of any term. Its value follows from the term and from the
-    level that the term's count reaches, so equal values stand for equal samples.
+    The first, second and further occurrences of a term each have a hash of their own, so a
+    term weighs as much as its count, and two texts share as many of its occurrences as the
+    smaller count. Each sample is the occurrence with the least draw.
     """
     if not len(terms):
         return np.zeros(SAMPLES, np.uint16)
     terms.sort()
     first = np.flatnonzero(np.concatenate(([True], terms[1:] != terms[:-1])))
-    counts = np.diff(np.append(first, len(terms)))
-    terms = terms[first]
-    r, c, b, once = _draws()
-    row = (terms >> np.uint64(64 - 15)).astype(np.int64)
-    log_a = once[row]
-    many = np.flatnonzero(counts > 1)
-    if many.size:
-        at = row[many]
-        log_weight = np.log(counts[many]).astype(np.float32)[:, None]
-        log_a[many] = c[at] - r[at] * (np.floor(log_weight / r[at] + b[at]) - b[at] + 1)
-    # A shift of less than 0.001 tells terms apart that share their draws.
-    log_a += ((terms & np.uint64(4095)).astype(np.float32) / np.float32(4.2e6))[:, None]
-    least = log_a.min(0).view(np.uint32).astype(np.uint64)
+    nth = np.arange(len(terms)) - np.repeat(first, np.diff(np.append(first, len(terms))))
+    hashes = mix(terms + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
+    least = np.min([(hashes[i : i + TOGETHER] * FACTORS).min(0) for i in range(0, len(hashes), TOGETHER)], 0)
     return (mix(least * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
 
 
