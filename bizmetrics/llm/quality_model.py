@@ -18,13 +18,14 @@ BITS = 17
 def _features(texts: Texts) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(hashed features, first of each text, end of each text) for each sort of feature.
 
-    These are the words, whether a word is one of the eight before it, and the n-grams.
+    These are the words, whether a word is one of the eight before it in its text, and the n-grams.
     """
     starts, ends, at = texts.words()
     hashed = texts.rolling().of(starts, ends) >> np.uint64(64 - BITS)
     repeats = np.ones(len(hashed), np.int64)
+    place = np.arange(len(hashed)) - np.repeat(at[:-1], np.diff(at))
     for lag in range(1, 9):
-        repeats[lag:][hashed[lag:] == hashed[:-lag]] = 2
+        repeats[lag:][(hashed[lag:] == hashed[:-lag]) & (place[lag:] >= lag)] = 2
     out = [(hashed.astype(np.int64), at[:-1], at[1:]), (repeats, at[:-1], at[1:])]
     for n in GRAMS:
         size = max(0, len(texts.data) - n + 1)
