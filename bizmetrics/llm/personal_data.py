@@ -19,8 +19,15 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Every kind holds a digit or an at sign, so the tagger looks only around these.
+#: An at sign and dots written as words, in brackets or between spaces.
+SPELLED_AT = re.compile(r" ?[(\[{] ?at ?[)\]}] ?| at ", re.I)
+SPELLED_DOMAIN = re.compile(r"[A-Z0-9-]+(?:(?:\.| ?[(\[{] ?dot ?[)\]}] ?| dot )[A-Z0-9-]+)+", re.I)
+#: Without brackets, only these endings tell an address from a sentence.
+SPELLED_END = re.compile(r" dot (?:com|org|net|edu|gov|info|de|uk|fr|eu)$", re.I)
+DOMAIN_REST = re.compile(r"[A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)*")
+#: Every other kind holds a digit or an at sign, so the tagger looks only around these.
 ANCHORS = re.compile("[0-9@]+")
+WORD_REST = re.compile(r"\S*")
 WINDOW, STRIDE = 64, 32
 #: Characters that are scored together, or one longer stretch.
 TOGETHER = 1 << 14
@@ -71,6 +78,22 @@ def by_pattern(text: str) -> list[Span]:
     return out
 
 
+def _spelled(text: str) -> list[Span]:
+    """Addresses such as ``name (at) host (dot) com`` and ``name at host dot com``."""
+    out, last = [], 0
+    for m in SPELLED_AT.finditer(text):
+        start = m.start()
+        if start <= last or text[start - 1] not in LOCAL:
+            continue
+        domain = SPELLED_DOMAIN.match(text, m.end())
+        if domain and (m[0].lower() != " at " or SPELLED_END.search(domain[0])):
+            while start > last and text[start - 1] in LOCAL:
+                start -= 1
+            last = domain.end()
+            out.append(("email", start, last))
+    return out
+
+
 def _stretches(text: str) -> Iterator[tuple[int, int]]:
     """Parts of ``text`` within a stride of a digit or at sign, without overlaps."""
     start = end = None
@@ -84,6 +107,22 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
         yield start, min(end, len(text))
 
 
+def _whole_words(text: str) -> Iterator[tuple[int, int]]:
+    """The stretches widened to the whole words at their edges, and joined where these meet."""
+    start = end = None
+    for a, b in _stretches(text):
+        if end is None or a > end:
+            if end is not None:
+                yield start, end
+            start = end = a
+            while start and not text[start - 1].isspace():
+                start -= 1
+        if b > end:
+            end = WORD_REST.match(text, b).end()
+    if end is not None:
+        yield start, end
+
+
 def _rewritten(kind: str, value: str, random: np.random.Generator) -> str:
     """The same piece of personal data in a form that the patterns miss."""
     if kind == "email":
@@ -121,7 +160,7 @@ def _groups(texts: list[str]) -> Iterator[list[tuple[int, int, int]]]:
     """Stretches of all texts (text, start, end), taken together until they are long enough."""
     group, size = [], 0
     for n, text in enumerate(texts):
-        for start, end in _stretches(text):
+        for start, end in _whole_words(text):
             group.append((n, start, end))
             size += end - start
             if size >= TOGETHER:
@@ -179,19 +218,31 @@ CHECKS = {
 
 
 def spans_of(texts: list[str], tagger: Tagger | None) -> list[list[tuple[str, int, int, bool]]]:
-    """All spans (kind, start, end, whether a pattern found it) of each text, by kind and start."""
+    """All spans (kind, start, end, whether a pattern found it) of each text, by kind and start.
+
+    Addresses written in words count with what the tagger adds. Its own addresses are
+    completed to the whole name and domain.
+    """
     out = []
     tagged = _tag(texts, tagger) if tagger else [[] for _ in texts]
     for text, more in zip(texts, tagged):
-        base = by_pattern(text)
-        spans = [(*s, True) for s in base]
-        taken = sorted((a, b) for _, a, b in base)
-        starts = np.array([a for a, _ in taken])
-        reach = np.maximum.accumulate([b for _, b in taken]) if taken else starts
-        for kind, a, b in more:
-            before = int(np.searchsorted(starts, b)) - 1
-            if b > a and (before < 0 or reach[before] <= a) and CHECKS[kind](text[a:b]):
+        spans = [(*s, True) for s in by_pattern(text)]
+        for found, tagged_here in ((_spelled(text), False), (more, True)):
+            taken = sorted((a, b) for _, a, b, _ in spans) if found else []
+            starts = np.array([a for a, _ in taken])
+            reach = np.maximum.accumulate([b for _, b in taken]) if taken else starts
+            last = 0
+            for kind, a, b in found:
+                before = int(np.searchsorted(starts, b)) - 1
+                free = max(last, int(reach[before])) if before >= 0 else last
+                if not b > a >= free or (tagged_here and not CHECKS[kind](text[a:b])):
+                    continue
+                if tagged_here and kind == "email":
+                    while a > free and text[a - 1] in LOCAL:
+                        a -= 1
+                    b = DOMAIN_REST.match(text, b, int(starts[before + 1]) if before + 1 < len(starts) else len(text)).end()
                 spans.append((kind, a, b, False))
+                last = b
         out.append(sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])))
     return out
 
