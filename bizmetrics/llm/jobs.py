@@ -16,6 +16,7 @@ from bizmetrics.llm.secrets import find_secrets
 from bizmetrics.llm.simhash import near_duplicates
 from bizmetrics.llm.suffix_runs import remove_repeated_bytes
 from bizmetrics.llm.weighted_samples import compare_with_next
+from bizmetrics.llm.word_runs import word_runs
 
 
 def judge_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +129,27 @@ def remove_shared_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes found more than once."""
     out = remove_repeated_bytes(documents(spark, data_dir))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def report_word_runs(docs: DataFrame) -> DataFrame:
+    """Digests of the word runs in every text and of what is left without them.
+
+    ``start``, ``length`` and ``period`` describe the run that repeats most often for its
+    period; all are null in a text without runs.
+    """
+    found = docs.select("doc_id", word_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+    def stronger(best: Column, run: Column) -> Column:
+        more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | more, run).otherwise(best)
+
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    strongest = F.aggregate("runs", F.get("runs", F.lit(0)), stronger)
+    return found.select("doc_id", "runs", "collapsed", strongest.alias("r")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"r.{c}").alias(c) for c in ("start", "length", "period")),
+        F.call_function("div", 1000 * F.col("r.length"), F.col("r.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
