@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bizmetrics.llm.bpe import decode, encode, read_tokenizer
 from bizmetrics.llm.frames import documents
 from bizmetrics.llm.host_rules import host_rules
+from bizmetrics.llm.jaccard_join import similar_sets
 from bizmetrics.llm.packing import pack
 from bizmetrics.llm.passages import remove_repeated_passages
 from bizmetrics.llm.personal_data import fit_tagger, personal_data
@@ -153,3 +154,8 @@ def report_word_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def group_similar_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % or more of their four-word shingles."""
+    return similar_sets(documents(spark, data_dir), shingle=4, percent=85)
