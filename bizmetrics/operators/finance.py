@@ -365,3 +365,21 @@ def eatery_concentration(
         ratio("top_revenue", "revenue", 4, numerator_scale=2).alias("top_share"),
         ratio("_sq", F.col("revenue") * F.col("revenue"), 4, numerator_scale=4).alias("hhi"),
     )
+
+
+def monthly_books(lines: DataFrame, stock: DataFrame, meals: DataFrame) -> DataFrame:
+    """Revenue, cost, profit and distinct orders per month with priced lines or costed purchases."""
+    priced = priced_lines(lines, meals).groupBy(period_start("order_date").alias("period"), "order_id")
+    sales = priced.agg(F.sum("revenue").alias("revenue")).groupBy("period").agg(
+        F.sum("revenue").alias("revenue"), F.count("order_id").alias("orders")
+    )
+    costs = cost_by(stock, meals, [period_start("stocking_date").alias("period")])
+    both = join_on(sales, costs, ["period"], "full")
+    revenue, cost = (F.coalesce(c, F.lit(0)).cast(MONEY) for c in ("revenue", "cost"))
+    return both.select(
+        "period",
+        revenue.alias("revenue"),
+        cost.alias("cost"),
+        (revenue - cost).cast(MONEY).alias("profit"),
+        F.coalesce("orders", F.lit(0)).alias("orders"),
+    )

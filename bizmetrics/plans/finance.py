@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bizmetrics.operators import finance as fin
+from bizmetrics.operators import prices
 from bizmetrics.plans.output import persist
 from bizmetrics.sources import tables as tb
 
@@ -108,3 +109,10 @@ def eatery_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def meal_sold_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue minus the cost of the units sold, per meal and month, to price menus."""
     return fin.sold_margin(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir))
+
+
+def revenue_at_valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the price history of every meal; returns monthly revenue at the prices of each order's day."""
+    meals = tb.meals(spark, data_dir)
+    history = persist(spark, prices.price_history(meals, tb.meal_updates(spark, data_dir)), "price_history")
+    return prices.revenue_at_valid_prices(tb.order_lines(spark, data_dir), meals, history)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bizmetrics.operators import baskets
 from bizmetrics.operators import reports as rep
 from bizmetrics.sources import tables as tb
 
@@ -71,3 +72,8 @@ def eatery_rank_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def eatery_user_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users and rank of every restaurant in every quarter."""
     return rep.eatery_user_rank(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir))
+
+
+def meal_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five meals most often ordered together with each meal, for cross-selling."""
+    return baskets.companions(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir), n=5)
