@@ -383,3 +383,55 @@ def monthly_books(lines: DataFrame, stock: DataFrame, meals: DataFrame) -> DataF
         (revenue - cost).cast(MONEY).alias("profit"),
         F.coalesce("orders", F.lit(0)).alias("orders"),
     )
+
+
+def contract_review(
+    lines: DataFrame, stock: DataFrame, meals: DataFrame, start: str, end: str, previous_start: str
+) -> DataFrame:
+    """Each restaurant's revenue, cost, profit and rank in a range of days, with the profit of the range before.
+
+    The earlier range runs from ``previous_start`` to ``start``. Spellings of a name that
+    differ in case or outer spaces are one restaurant. The rank is over one row per restaurant.
+    """
+    named = meals.withColumn("eatery", F.upper(F.trim("eatery")))
+    now = revenue_and_cost(lines, stock, named, by_eatery=True, how="full", start=start, end=end)
+    before = revenue_and_cost(lines, stock, named, by_eatery=True, how="full", start=previous_start, end=start)
+    both = join_on(now, before.select("eatery", F.col("profit").alias("previous_profit")), ["eatery"], "left")
+    rank = F.rank().over(Window.orderBy(F.desc("profit"))).cast("long")
+    return both.select("eatery", "revenue", "cost", "profit", rank.alias("rank"), "previous_profit")
+
+
+def unusual_days(lines: DataFrame, meals: DataFrame, level_days: int = 35, weeks: int = 13, spreads: int = 6) -> DataFrame:
+    """Days whose revenue is far from what their weekday and the recent level suggest.
+
+    A day's ratio is its revenue over the median of the ``level_days`` days before. It is
+    compared with the median ratio of the same weekday in the ``weeks`` weeks before, and the
+    day is reported if they differ by more than ``spreads`` times those ratios' median
+    deviation. Medians aren't moved by single odd days. All windows are over days.
+    """
+    bounds = lines.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    days = bounds.select(F.explode(F.sequence("first", "last")).alias("order_date"))
+    sales = days.join(sales_by(lines, meals, ["order_date"]), "order_date", "left")
+    revenue = F.coalesce("revenue", F.lit(0)).cast(MONEY)
+
+    def median(values: F.Column, n: int) -> F.Column:
+        ordered = F.sort_array(values)
+        return (F.get(ordered, F.lit((n - 1) // 2)) + F.get(ordered, F.lit(n // 2))) / 2
+
+    def before(n: int, *by: F.Column) -> Window:
+        return Window.partitionBy(*by).orderBy("order_date").rowsBetween(-n, -1)
+
+    recent = F.collect_list(F.col("revenue").cast("double")).over(before(level_days))
+    level = F.when(F.size(recent) == level_days, median(recent, level_days))
+    levelled = sales.withColumn("revenue", revenue).withColumn("level", level)
+    levelled = levelled.withColumn("ratio", F.when(F.col("level") > 0, F.col("revenue").cast("double") / F.col("level")))
+    alike = F.collect_list("ratio").over(before(weeks, F.weekday("order_date")))
+    judged = levelled.withColumn("alike", alike).where((F.size("alike") == weeks) & F.col("ratio").isNotNull())
+    judged = judged.withColumn("usual", median(F.col("alike"), weeks))
+    spread = median(F.transform("alike", lambda r: F.abs(r - F.col("usual"))), weeks)
+    return judged.where(F.abs(F.col("ratio") - F.col("usual")) > spreads * spread).select(
+        "order_date",
+        "revenue",
+        (F.col("usual") * F.col("level")).alias("expected_revenue"),
+        F.when(F.col("ratio") > F.col("usual"), "high").otherwise("low").alias("direction"),
+    )

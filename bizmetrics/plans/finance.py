@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bizmetrics.operators import finance as fin
-from bizmetrics.operators import prices
+from bizmetrics.operators import inventory, prices
 from bizmetrics.plans.output import persist
 from bizmetrics.sources import tables as tb
 
@@ -116,3 +116,39 @@ def revenue_at_valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     meals = tb.meals(spark, data_dir)
     history = persist(spark, prices.price_history(meals, tb.meal_updates(spark, data_dir)), "price_history")
     return prices.revenue_at_valid_prices(tb.order_lines(spark, data_dir), meals, history)
+
+
+def fifo_cost_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each meal's monthly sales cost to buy, oldest purchases first, and the units left over."""
+    return inventory.fifo_cost_of_sales(
+        tb.order_lines(spark, data_dir),
+        tb.stock(spark, data_dir),
+        tb.meals(spark, data_dir),
+        tb.meal_updates(spark, data_dir),
+    )
+
+
+def purchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes each meal's forecast for the coming month; returns it with those of the last twelve."""
+    out = inventory.demand_forecast(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir))
+    every = persist(spark, out, "past_and_coming_forecasts")
+    persist(spark, every.where("actual_units IS NULL"), "purchase_forecast")
+    return every
+
+
+def eatery_contract_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes and returns each restaurant's results of 2024 beside its profit of 2023, for contract talks."""
+    out = fin.contract_review(
+        tb.order_lines(spark, data_dir),
+        tb.stock(spark, data_dir),
+        tb.meals(spark, data_dir),
+        start="2024-01-01",
+        end="2025-01-01",
+        previous_start="2023-01-01",
+    )
+    return persist(spark, out, "eatery_contract_review")
+
+
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose revenue is far from what their weekday and the recent sales level suggest."""
+    return fin.unusual_days(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir))

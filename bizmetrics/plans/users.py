@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bizmetrics.operators import engagement
 from bizmetrics.operators import series as ser
 from bizmetrics.operators import users as us
 from bizmetrics.operators.relations import activity, first_orders
@@ -140,3 +141,25 @@ def segment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def eatery_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-month retention of each restaurant's customers per quarter."""
     return us.eatery_retention(tb.order_lines(spark, data_dir), tb.meals(spark, data_dir))
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active in the 28 days up to every day, and the share of them active that day."""
+    return engagement.rolling_active_users(tb.order_lines(spark, data_dir), days=28)
+
+
+def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long users take to order again, counting those who haven't yet."""
+    return engagement.time_to_next_order(tb.order_lines(spark, data_dir))
+
+
+def weekly_user_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's new, retained, resurrected and lost users, with retention into the next week."""
+    return engagement.user_flow(tb.order_lines(spark, data_dir))
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes a daily audience summary; returns each segment's reach in the last two quarters of 2024 from it."""
+    summary = engagement.daily_audience(tb.order_lines(spark, data_dir), tb.user_segments(spark, data_dir))
+    audience = persist(spark, summary, "daily_audience")
+    return engagement.audience_overlap(audience, ("2024-07-01", "2024-10-01"), ("2024-10-01", "2025-01-01"))
