@@ -117,9 +117,9 @@ def _parities(tokens: np.ndarray) -> list[int]:
 
 
 def _profiled(text: Column, counts: np.ndarray, n: int, percent: int) -> Column:
-    kind = pa.struct([("size", pa.int64()), ("node", pa.int64()), ("tokens", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
+    kind = pa.struct([("size", pa.int32()), ("node", pa.int64()), ("tokens", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("struct<size:bigint,node:bigint,tokens:array<bigint>,bits:array<bigint>>")
+    @F.arrow_udf("struct<size:int,node:bigint,tokens:array<bigint>,bits:array<bigint>>")
     def profile(texts: pa.Array) -> pa.Array:
         rows = []
         for one in texts:
@@ -156,19 +156,26 @@ def _similar(a: Column, b: Column, n: int, percent: int) -> Column:
     return similar(a, b)
 
 
+def _both(name: str) -> tuple[Column, Column]:
+    return F.col(f"a.{name}"), F.col(f"b.{name}")
+
+
 def _possible(percent: int) -> Column:
-    """Whether rows ``a`` and ``b`` of one token can belong to similar sets.
+    """Whether rows ``a`` and ``b`` of one token can belong to similar sets, by sizes and places.
 
     If this is the first token that the two prefixes share, no token before it is in both.
     """
+    (size_a, size_b), (place_a, place_b) = _both("size"), _both("place")
+    shared = F.least(size_a - place_a, size_b - place_b)
+    apart = F.col("a.node") != F.col("b.node")
+    return (F.col("a.token") == F.col("b.token")) & apart & (100 * shared >= percent * (size_a + size_b - shared))
 
-    def col(name: str) -> tuple[Column, Column]:
-        return F.col(f"a.{name}"), F.col(f"b.{name}")
 
-    (size_a, size_b), (place_a, place_b), (bits_a, bits_b) = map(col, ("size", "place", "bits"))
-    both = F.least(size_a - place_a, size_b - place_b)
+def _near(percent: int) -> Column:
+    """Whether the bits of rows ``a`` and ``b`` leave it open that their sets are similar."""
+    (size_a, size_b), (bits_a, bits_b) = _both("size"), _both("bits")
     differ = sum((F.bit_count(bits_a[i].bitwiseXOR(bits_b[i])) for i in range(4)), F.lit(0))
-    return (100 * both >= percent * (size_a + size_b - both)) & ((100 + percent) * differ <= (100 - percent) * (size_a + size_b))
+    return (100 + percent) * differ <= (100 - percent) * (size_a + size_b)
 
 
 def similar_sets(
@@ -198,12 +205,12 @@ def similar_sets(
     sets = store(read.select("id", "row", profile.alias("p")).select("id", "row", "p.*"), "shingle_sets")
 
     # Tokens that only one set starts with can't link it.
-    tokens = sets.select(F.posexplode("tokens").alias("place", "token"), "node", "size", "bits")
+    tokens = sets.select(F.posexplode("tokens").alias("place", "token"), "node", "size")
     shared = tokens.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b")
-    starts = store(tokens.join(shared.select("token"), "token", "left_semi").dropDuplicates(["token", "node"]), "shared_tokens")
-    apart = F.col("a.node") != F.col("b.node")
-    same_token = F.col("a.token") == F.col("b.token")
-    starts = store(starts.alias("a").join(starts.alias("b"), same_token & apart & _possible(percent), "left_semi"), "shared_tokens")
+    held = store(tokens.join(shared.select("token"), "token", "left_semi").dropDuplicates(["token", "node"]), "shared_tokens")
+    near = held.alias("a").join(held.alias("b"), _possible(percent), "left_semi")
+    bits = sets.filter("size > 0").groupBy("node").agg(F.first("bits").alias("bits"))
+    starts = store(near.join(bits, "node"), "starts")
 
     nodes = starts.select("node").distinct()
     chosen = store(sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row")), "candidate_sets")
@@ -225,15 +232,14 @@ def similar_sets(
     ends = F.col("a.node").alias("u"), F.col("b.node").alias("v")
     first = starts.groupBy("token").agg(F.min_by(F.struct("node", "size", "place", "bits"), F.struct("place", "node")).alias("f"))
     first = first.select("token", "f.*")
-    links = linked(starts.alias("a").join(first.alias("b"), same_token & apart & _possible(percent)).select(*ends))
+    links = linked(starts.alias("a").join(first.alias("b"), _possible(percent) & _near(percent)).select(*ends))
 
     grouped = starts.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     main = grouped.groupBy("token").agg(F.min_by("root", F.struct("place", "node")).alias("main"), F.min("root").alias("a"), F.max("root").alias("b"))
     open_ = store(grouped.join(main.filter("a < b").select("token", "main"), "token"), "open_tokens")
     once = (F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
-    rest = open_.filter("root != main").alias("a").join(
-        open_.alias("b"), same_token & (F.col("a.root") != F.col("b.root")) & once & _possible(percent)
-    )
+    split = F.col("a.root") != F.col("b.root")
+    rest = open_.filter("root != main").alias("a").join(open_.alias("b"), _possible(percent) & split & once & _near(percent))
     roots = components(links.union(linked(rest.select(*ends))))
 
     of_set = sets.filter("size > 0").groupBy("node").agg(F.min("id").alias("least")).join(roots, "node", "left")
@@ -242,5 +248,5 @@ def similar_sets(
     of_set = spread_join(of_set.select("node", "root"), least, "root").select("node", "component_id")
     alone = F.when(F.col("size") == 0, F.col("id")).otherwise(F.col("component_id"))
     return spread_join(sets.select("id", "size", "node"), of_set, "node").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), alone.alias("component_id")
+        F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"), alone.alias("component_id")
     )
