@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,21 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return persist(df.sparkSession, df, name)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Let jobs that run inside send at most ``rows`` rows at a time to Python, then restore the setting.
+
+    Python workers keep the memory of their largest batch, and texts are long.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def spread_join(large: DataFrame, small: DataFrame, key: str, parts: int = 16) -> DataFrame:
     """Left join on ``key`` (nulls match) that deals each key of ``large`` over ``parts`` tasks.
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from bizmetrics.llm.bpe import SPACE, byte_characters
 from bizmetrics.llm.frames import store
 
-#: How byte-level tokenizers cut a text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How byte-level tokenizers cut a text before merging: words first, as they are most frequent.
+PATTERN = r""" ?\p{L}++|'(?:[sdmt]|ll|ve|re)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: White space of 10,000 characters or more.
 LONG_SPACE = re.compile(f"(?<!{SPACE.pattern[:-1]}){SPACE.pattern[:-1]}{{10000,}}")
 
@@ -69,37 +69,56 @@ def _cut(text: str, encodings: tuple[tiktoken.Encoding, tiktoken.Encoding], size
 
 def _best_fit(bins: Bins, items: list[int], lengths: list[int], size: int) -> Bins:
     """Put ``items``, longest first, each into the fullest bin that still has room."""
-    room = sorted((size - sum(lengths[i] for i in b), k) for k, b in enumerate(bins))
+    # Free room and the bin's number in one integer each, which sort faster than pairs.
+    room = sorted([(size - sum([lengths[i] for i in b]) << 32) + k for k, b in enumerate(bins)])
     for i in sorted(items, key=lengths.__getitem__, reverse=True):
-        at = bisect_left(room, (lengths[i], -1))
+        need = lengths[i] << 32
+        at = bisect_left(room, need)
         if at < len(room):
-            free, k = room.pop(at)
-            bins[k].append(i)
+            free = room.pop(at)
+            bins[free & 0xFFFFFFFF].append(i)
         else:
-            free, k = size, len(bins)
+            free = (size << 32) + len(bins)
             bins.append([i])
-        insort(room, (free - lengths[i], k))
+        insort(room, free - need)
     return bins
 
 
+def _fill(bins: Bins, items: list[int], lengths: list[int], size: int) -> list[int]:
+    """Swap documents in ``bins`` for longer ones among ``items`` that still fit; returns what is left over."""
+    free = sorted((lengths[i], i) for i in items)
+    for held in bins:
+        room = size - sum([lengths[i] for i in held])
+        for k, i in enumerate(held if room else []):
+            at = bisect_left(free, (lengths[i] + room + 1, -1)) - 1
+            if at >= 0 and free[at][0] > lengths[i]:
+                longer, held[k] = free.pop(at)
+                insort(free, (lengths[i], i))
+                room -= longer - lengths[i]
+    return [i for _, i in free]
+
+
 def _cross(one: Bins, other: Bins, lengths: list[int], size: int, random: np.random.Generator) -> Bins:
     """A child of two packings: whole well-filled bins of ``other`` put into ``one``.
 
-    The bins of ``one`` that hold any of the same documents are taken out, and documents
-    that this leaves without a place are put back by best fit.
+    The bins of ``one`` that hold any of the same documents are taken out, and so is the
+    emptiest tenth of the rest. Documents that this leaves without a place fill up the bins
+    in exchange for shorter ones; those still without one are put back by best fit.
     """
-    filled = np.array([sum(lengths[i] for i in b) for b in other])
+    filled = np.array([sum([lengths[i] for i in b]) for b in other])
     chosen = np.flatnonzero((filled >= np.median(filled)) & (random.random(len(filled)) < 0.5))
-    brought = [list(other[k]) for k in chosen]
-    have = {i for b in brought for i in b}
-    kept = [list(b) for b in one if have.isdisjoint(b)]
-    have.update(i for b in kept for i in b)
-    return _best_fit(brought + kept, [i for i in range(len(lengths)) if i not in have], lengths, size)
+    bins = [list(other[k]) for k in chosen]
+    have = {i for b in bins for i in b}
+    kept = sorted((b for b in one if have.isdisjoint(b)), key=lambda b: -sum([lengths[i] for i in b]))
+    bins += [list(b) for b in kept[: len(kept) * 9 // 10]]
+    have = {i for b in bins for i in b}
+    left = _fill(bins, [i for i in range(len(lengths)) if i not in have], lengths, size)
+    return _best_fit(bins, left, lengths, size)
 
 
 def _fitness(bins: Bins, lengths: list[int], size: int) -> float:
     """Mean squared filling: fewer and fuller bins are better."""
-    return sum((sum(lengths[i] for i in b) / size) ** 2 for b in bins) / max(1, len(bins))
+    return sum((sum([lengths[i] for i in b]) / size) ** 2 for b in bins) / max(1, len(bins))
 
 
 def evolve(lengths: list[int], elites: list[Bins], size: int, seed: int, members: int = 6, rounds: int = 20) -> Bins:
