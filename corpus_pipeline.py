@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is written and read
-again before the next one. All but the last keep the columns of ``docs``.
+again before the next one. All but the last keep the columns of ``docs``. Null texts count as
+empty, and repeated rows as copies of each other. Stages that score or change texts run at
+once, so that they send small batches to Python whatever the session's setting.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizmetrics.llm.bpe import read_tokenizer
-from bizmetrics.llm.frames import documents, store
+from bizmetrics.llm.frames import documents, small_batches, store
 from bizmetrics.llm.jobs import GOOD, quality_model
 from bizmetrics.llm.packing import pack
 from bizmetrics.llm.passages import remove_repeated_passages
@@ -20,8 +22,10 @@ from bizmetrics.llm.simhash import near_duplicates
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects."""
-    return docs.filter(quality(F.col("text"), quality_model(spark, docs, data_dir)) >= GOOD)
+    """Drop documents that the quality model rejects; empty ones get the score of a text without features."""
+    model = quality_model(spark, docs, data_dir)
+    with small_batches(spark):
+        return store(docs.filter(quality(F.col("text"), model) >= GOOD), "good_documents")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,27 +35,30 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """
     key = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", F.xxhash64("text").alias("hash"))
     keyed = docs.withColumn("_document", key)
-    groups = near_duplicates(keyed, id_col="_document", shingle=4, max_bits=4)
+    with small_batches(spark):
+        groups = near_duplicates(keyed, id_col="_document", shingle=4, max_bits=4)
     first = groups.filter(F.col("_document") == F.col("component_id")).select("_document")
     return keyed.join(first, "_document", "left_semi").dropDuplicates(["_document"]).select(docs.columns)
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out passages of 35 words or more that occur more than once."""
+    """Take out passages of 35 words or more that occur more than once; null texts become empty."""
     carry = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     left = remove_repeated_passages(docs, carry=carry, keep_layout=True)
     return left.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("bigint")).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by its kind."""
+    """Replace personal data by its kind; null texts stay null."""
     clean = docs.withColumn("text", masked(F.col("text"), fit_tagger(docs)))
-    return clean.withColumn("n_chars", F.length("text").cast("bigint"))
+    with small_batches(spark):
+        return store(clean.withColumn("n_chars", F.length("text").cast("bigint")), "masked_documents")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 1024."""
-    return pack(docs, read_tokenizer("byte_bpe_50k.json"))
+    """Pack the documents' tokens into sequences of 1024; an empty text is its end token."""
+    with small_batches(spark):
+        return pack(docs, read_tokenizer("byte_bpe_50k.json"))
 
 
 STAGES = [
