@@ -64,6 +64,24 @@ def text_measures(text: Column) -> Column:
     return let(words, counts)
 
 
+def beta_prior(docs: int, failed: int, hosts: int, squares: float, sizes: float) -> tuple[float, float]:
+    """Mean and weight, in documents, of the beta distribution that the hosts' failure rates follow.
+
+    ``squares`` is the sum over hosts of failures squared by documents, and ``sizes`` that of
+    documents squared. Hosts count by their documents. Of the variation between hosts, what
+    chance would bring about is taken off, with one standard deviation more, so that hosts
+    of one document say nothing about it. The weight is 2, that of a flat prior, at least.
+    """
+    mean = failed / docs if docs else 0.0
+    if not 0 < mean < 1:
+        return mean, 1e6
+    free = hosts - 1
+    beyond = (squares - docs * mean**2) / (mean * (1 - mean)) - free - (2 * free) ** 0.5
+    if beyond <= 0:
+        return mean, 1e6
+    return mean, min(max((docs - sizes / docs - free) / beyond - 1, 2.0), 1e6)
+
+
 def host_rules(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -77,7 +95,7 @@ def host_rules(
 
     A document fails outright with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` percent of its words in repeated windows. The share of such
-    failures per host is shrunk towards the mean of all hosts, by a beta prior fitted to
+    failures per host is shrunk towards the mean of all documents, by a beta prior fitted to
     the hosts' shares, so that a host with few documents is not condemned by them. On a host
     whose shrunk share reaches ``poor_host``, documents must also pass the strict rules:
     half the repeats, fewer than one symbol per two words, and no repeated lines.
@@ -97,10 +115,9 @@ def host_rules(
     hosts = measured.groupBy("host").agg(
         F.count("*").alias("docs"), F.sum(F.col("base_failed").cast("long")).alias("failed")
     )
-    share = F.col("failed") / F.col("docs")
-    spread = hosts.agg(F.avg(share).alias("mean"), F.var_pop(share).alias("var")).first()
-    mean, var = spread["mean"] or 0.0, spread["var"] or 0.0
-    weight = min(mean * (1 - mean) / var - 1, 1e6) if var > 0 else 1e6
+    n, x = F.col("docs"), F.col("failed")
+    sums = hosts.agg(F.sum(n), F.sum(x), F.count("*"), F.sum(x * x / n), F.sum(n * n)).first()
+    mean, weight = beta_prior(*(v or 0 for v in sums))
     rates = hosts.select("host", ((F.col("failed") + mean * weight) / (F.col("docs") + weight)).alias("host_fail_rate"))
     strict = (
         (repeats * 2 > words * max_repeat_percent) | (F.col("n_symbols") * 2 > words) | (F.col("n_dup_lines") > 0)
