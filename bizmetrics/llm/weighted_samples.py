@@ -15,44 +15,80 @@ from bizmetrics.llm.frames import store
 from bizmetrics.llm.texts import Rolling, blocks, mix
 
 SAMPLES = 64
-#: Each sample orders all terms by their hash times an odd number of its own.
+#: Each sample multiplies the terms' hashes by an odd number of its own.
 FACTORS = np.random.Generator(np.random.PCG64(8)).integers(1, 1 << 63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 #: Terms drawn for together, to bound the memory that a long text takes.
 TOGETHER = 512
 #: Texts compared together by one task.
 GROUP = 256
 
 
-def _sample(terms: np.ndarray) -> np.ndarray:
-    """The samples of one text from the hashes of its terms, repeats included.
+def _exponential(hashes: np.ndarray) -> np.ndarray:
+    """Exponential draws that grow with the hashes."""
+    return -np.log(1 - ((hashes >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53)
 
-    The first, second and further occurrences of a term each have a hash of their own, so a
-    term weighs as much as its count, and two texts share as many of its occurrences as the
-    smaller count. Each sample is the occurrence with the least draw.
+
+def gamma_draws(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The draws (a, r, d) of terms from their hashes in a sample.
+
+    Consistent weighted sampling draws r and c from the gamma distribution of shape two and
+    b evenly from 0 to 1. A term of weight w then stands on step ``floor(ln w / r + b)`` and
+    competes with ``c * exp(-r * (step - b + 1))``. With weight 1 the step is 0, and what
+    competes is an exponential draw, a. So we draw a first, and r and c given a:
+    ``r = ln(1 + e / a) + d`` and ``c = a + e``, with exponential e and d, and ``b = d / r``.
+    That is the same joint distribution, and terms of weight 1 need no draw but a.
+    """
+    more = mix(hashes + GOLDEN)
+    a, e, d = _exponential(hashes), _exponential(more), _exponential(more << np.uint64(32))
+    return a, np.log1p(e / a) + d, d
+
+
+def sample(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One sample after another of a set of distinct terms (64-bit hashes) with positive weights.
+
+    Two sets agree in a sample with the probability of their generalised Jaccard similarity:
+    the sum over all terms of the smaller weight, over that of the larger. Weights need not be
+    whole numbers. An empty set has only zeros.
     """
     if not len(terms):
         return np.zeros(SAMPLES, np.uint16)
+    hashes, single = mix(terms)[:, None], weights == 1
+    least, chosen = np.full(SAMPLES, np.inf), np.zeros(SAMPLES, np.uint64)
+    once = hashes[single]
+    if len(once):
+        chosen = np.min([(once[i : i + TOGETHER] * FACTORS).min(0) for i in range(0, len(once), TOGETHER)], 0)
+        least = _exponential(chosen)
+    heavy, log_weights = hashes[~single], np.log(weights[~single])[:, None]
+    for i in range(0, len(heavy), TOGETHER):
+        own = heavy[i : i + TOGETHER] * FACTORS
+        a, r, d = gamma_draws(own)
+        step = np.floor((log_weights[i : i + TOGETHER] + d) / r)
+        a *= np.exp(-r * step)
+        best = a.argmin(0), np.arange(SAMPLES)
+        won = a[best] < least
+        least = np.where(won, a[best], least)
+        # A sample is a term together with its step.
+        chosen = np.where(won, own[best] + step[best].astype(np.int64).astype(np.uint64) * GOLDEN, chosen)
+    return (mix(chosen * GOLDEN) >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
+
+
+def _counted(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct terms, and how often each occurs."""
     terms.sort()
-    first = np.flatnonzero(np.concatenate(([True], terms[1:] != terms[:-1])))
-    nth = np.arange(len(terms)) - np.repeat(first, np.diff(np.append(first, len(terms))))
-    hashes = mix(terms + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
-    least = np.min([(hashes[i : i + TOGETHER] * FACTORS).min(0) for i in range(0, len(hashes), TOGETHER)], 0)
-    return (mix(least * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
+    first = np.flatnonzero(np.concatenate(([True], terms[1:] != terms[:-1]))) if len(terms) else np.zeros(0, np.int64)
+    return terms[first], np.diff(np.append(first, len(terms)))
 
 
 def signatures(texts: list[str]) -> np.ndarray:
-    """One row of samples per text.
-
-    Two texts agree in a sample with the probability of their generalised Jaccard
-    similarity: the sum over all terms of the smaller count, over that of the larger.
-    """
+    """One row of samples per text, whose words and word pairs weigh as much as their counts."""
     out = np.zeros((len(texts), SAMPLES), np.uint16)
     for block in blocks(pa.array(texts, pa.string())):
         starts, ends, at = block.words()
         words = block.rolling().of(starts, ends)
         pairs = Rolling(words).of(np.arange(len(words) - 1), np.arange(2, len(words) + 1)) if len(words) > 1 else words[:0]
         for i, (a, b) in enumerate(zip(at[:-1], at[1:])):
-            out[block.first + i] = _sample(np.concatenate((words[a:b], pairs[a : max(a, b - 1)])))
+            out[block.first + i] = sample(*_counted(np.concatenate((words[a:b], pairs[a : max(a, b - 1)]))))
     return out
 
 
@@ -144,15 +180,13 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     ordered = texts.repartitionByRange(F.desc("id")).sortWithinPartitions(F.desc("id"), "text")
     found = store(ordered.mapInArrow(_in_order, f"id {kind}, part int, edge int, text string, {_RESULT}"), "weighted_samples")
-    edges = found.filter("edge > 0").groupBy("part").agg(
-        F.max(F.when(F.col("edge") == 1, F.col("text"))).alias("first"),
-        F.max(F.when(F.col("edge") == 2, F.col("text"))).alias("last"),
-        F.max(F.when(F.col("edge") == 2, F.col("id"))).alias("id"),
-    )
-    # Two rows per partition of the sort, whatever the number of documents.
-    by_part = Window.orderBy("part")
-    start = F.first("first").over(by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    joints = edges.select("id", "last", F.coalesce(F.lead("first").over(by_part), start).alias("next"))
+    # The numbers of the partitions that hold rows tell which follows which; texts go to their neighbour only.
+    first = found.filter("edge = 1").select(F.col("part").alias("next_part"), F.col("text").alias("next"))
+    by_part = Window.orderBy("next_part")
+    least = F.min("next_part").over(by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    order = first.select(F.col("next_part").alias("part"), F.coalesce(F.lead("next_part").over(by_part), least).alias("next_part"))
+    last = found.filter("edge = 2").select("part", "id", F.col("text").alias("last"))
+    joints = last.join(order, "part").join(first, "next_part").select("id", "last", "next")
 
     @F.arrow_udf(f"struct<{_RESULT.replace(' ', ':').replace(',:', ',')}>")
     def compared(texts: pa.Array, following: pa.Array) -> pa.Array:
