@@ -9,12 +9,15 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import cache, lru_cache
+from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 END = "</w>"
 #: What a text is cut into after lower-casing; white space is dropped.
@@ -22,8 +25,10 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 #: Characters that str.split takes for white space, but the tokenizer doesn't.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-#: Words and pieces remembered by one Python worker.
-REMEMBERED = 150_000
+#: Words and pieces remembered by one Python worker, and the longest of them.
+REMEMBERED, LONGEST = 150_000, 100
+#: From this many symbols on, the next merge is taken from a heap.
+MANY = 48
 
 
 @cache
@@ -36,6 +41,19 @@ def byte_characters() -> list[str]:
     return [out[b] for b in range(256)]
 
 
+@cache
+def _new_characters() -> re.Pattern:
+    """Characters that Unicode 3.2 didn't have yet.
+
+    Libraries built for different versions disagree only on these: whether they are letters,
+    and what their lower case is.
+    """
+    old = unicodedata.ucd_3_2_0.category
+    new = np.array([old(chr(c)) == "Cn" for c in range(0x110000)])
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], new, [False])))).reshape(-1, 2)
+    return re.compile("[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.tolist()) + "]")
+
+
 class _Remembered(dict):
     """Results of a function by argument, forgotten all at once when there are too many."""
 
@@ -43,6 +61,8 @@ class _Remembered(dict):
         self.compute = compute
 
     def __missing__(self, key):
+        if len(key) > LONGEST:
+            return self.compute(key)
         if len(self) >= REMEMBERED:
             self.clear()
         out = self[key] = self.compute(key)
@@ -62,11 +82,16 @@ class Transducer:
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
         self.lookahead = _lookahead(merges)
         self.of_piece = _Remembered(self._piece)
-        self.of_word = _Remembered(lambda w: b"".join(map(self.of_piece.__getitem__, PIECE.findall(w))))
+        self.of_word = _Remembered(lambda w: b"".join(self.of_piece[m[0]] for m in PIECE.finditer(w)))
+        self.of_new_word = _Remembered(self._new_word)
         self.characters = byte_characters()
+        # Cuts words only, so it needs no vocabulary.
+        self.splitter = Tokenizer.from_str(json.dumps(told | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}))
 
     def _merge(self, parts: list[str]) -> list[str]:
         """Apply the merges to ``parts``, the best ranked and leftmost first."""
+        if len(parts) >= MANY:
+            return self._merge_many(parts)
         get, none = self.ranks.get, len(self.ranks)
         ranks = [get(pair, none) for pair in zip(parts, parts[1:])]
         while ranks and (best := min(ranks)) < none:
@@ -79,24 +104,61 @@ class Transducer:
                 ranks[i] = get((parts[i], parts[i + 1]), none)
         return parts
 
-    def stream(self, piece: str) -> Iterator[str]:
-        """Tokens of one piece, each given out once no later byte can change it."""
-        symbols = [self.characters[b] for b in piece.encode()]
-        symbols[-1] += END
-        stable = self.lookahead
-        start = 0
-        while len(symbols) - start > stable + self.lookahead:
+    def _merge_many(self, parts: list[str]) -> list[str]:
+        """The same for many parts, whose pairs wait in a heap as ``rank * size + place``."""
+        get, size = self.ranks.get, len(parts)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        waiting = [rank * size + i for i, pair in enumerate(zip(parts, parts[1:])) if (rank := get(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            rank, i = divmod(heappop(waiting), size)
+            j = after[i]
+            # Merged parts are empty, and a pair that has changed has another rank.
+            if j >= size or not parts[i] or get((parts[i], parts[j])) != rank:
+                continue
+            parts[i] += parts[j]
+            parts[j] = ""
+            after[i] = k = after[j]
+            if k < size:
+                before[k] = i
+                if (rank := get((parts[i], parts[k]))) is not None:
+                    heappush(waiting, rank * size + i)
+            if (h := before[i]) >= 0 and (rank := get((parts[h], parts[i]))) is not None:
+                heappush(waiting, rank * size + h)
+        return [p for p in parts if p]
+
+    def stream(self, symbols: Iterator[str]) -> Iterator[str]:
+        """Tokens of one piece, each given out once no later byte can change it.
+
+        ``symbols`` are the characters that stand for the piece's bytes. They are read as needed,
+        and at most five times the lookahead are held.
+        """
+        held: list[str] = []
+        stable = 4 * self.lookahead
+        while True:
+            held += islice(symbols, stable + self.lookahead + 1 - len(held))
+            if len(held) <= stable + self.lookahead:
+                break
             done = 0
-            for token in self._merge(symbols[start : start + stable + self.lookahead]):
+            for token in self._merge(held[:-1]):
                 if done + len(token) > stable:
                     break
                 done += len(token)
                 yield token
-            start += done
-        yield from self._merge(symbols[start:])
+            del held[:done]
+        held[-1] += END
+        yield from self._merge(held)
+
+    def _ids(self, symbols: Iterator[str]) -> bytes:
+        return np.fromiter((self.ids[t] for t in self.stream(symbols)), np.int32).tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        return np.fromiter((self.ids[t] for t in self.stream(piece)), np.int32).tobytes()
+        return self._ids(self.characters[b] for i in range(0, len(piece), 4096) for b in piece[i : i + 4096].encode())
+
+    def _new_word(self, word: str) -> bytes:
+        """Ids of a word with new characters, cut as the tokenizers library does."""
+        pieces = self.splitter.pre_tokenizer.pre_tokenize_str(self.splitter.normalizer.normalize_str(word))
+        return b"".join(self._ids(iter(piece)) for piece, _ in pieces)
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as 32-bit numbers."""
@@ -109,6 +171,9 @@ class Transducer:
 
     def _plain(self, text: str) -> bytes:
         if not text.isascii():
+            if _new_characters().search(text):
+                words = filter(None, SPACE.split(text))
+                return b"".join(self.of_new_word[w] if _new_characters().search(w) else self._plain(w) for w in words)
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         text = text.lower()
         words = [w for w in SPACE.split(text) if w] if NOT_SPACE.search(text) else text.split()
