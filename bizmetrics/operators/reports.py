@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bizmetrics.functions.labels import date_label
 from bizmetrics.functions.periods import in_months, in_range, period_start
-from bizmetrics.operators.relations import cost_by, sales_by, sized_dimension
+from bizmetrics.operators.relations import MAX_BROADCAST_BYTES, cost_by, sales_by, sized_dimension
 
 
 def date_report(lines: DataFrame, styles: Sequence[str]) -> DataFrame:
@@ -83,15 +83,17 @@ def competition_rank(df: DataFrame, partition: Sequence[str], measure: str) -> D
     return df.join(ranked, [*partition, measure])
 
 
-def eatery_user_rank(lines: DataFrame, meals: DataFrame, grain: str = "quarter") -> DataFrame:
+def eatery_user_rank(
+    lines: DataFrame, meals: DataFrame, grain: str = "quarter", max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Distinct users and competition rank of every restaurant in every period."""
-    dim, _ = sized_dimension(meals.select("meal_id", "eatery"))
-    users = (
-        lines.where(F.col("user_id").isNotNull() & F.col("meal_id").isNotNull())
-        .join(dim, "meal_id")
-        .groupBy("eatery", period_start("order_date", grain).alias("period"))
-        .agg(F.count_distinct("user_id").alias("users"))
-    )
+    dim, small = sized_dimension(meals.select("meal_id", "eatery"), max_broadcast_bytes)
+    known = lines.where(F.col("user_id").isNotNull() & F.col("meal_id").isNotNull())
+    bought = known.select("meal_id", "user_id", period_start("order_date", grain).alias("period"))
+    if not small:
+        # A large catalogue is joined with one row per meal, user and period.
+        bought = bought.distinct()
+    users = bought.join(dim, "meal_id").groupBy("eatery", "period").agg(F.count_distinct("user_id").alias("users"))
     return competition_rank(users, ["period"], "users").select("eatery", "period", "users", "rank")
 
 

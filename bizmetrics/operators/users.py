@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bizmetrics.functions.numeric import MONEY, ratio
 from bizmetrics.functions.periods import months_between_periods, period_start, shifted
-from bizmetrics.operators.relations import activity, registration_dates, sized_dimension
+from bizmetrics.operators.relations import MAX_BROADCAST_BYTES, activity, registration_dates, sized_dimension
 from bizmetrics.operators.series import growth_alerts
 
 
@@ -179,18 +179,25 @@ def mau_alerts(lines: DataFrame, yellow: float = -0.02, red: float = -0.05) -> D
     )
 
 
-def new_vs_returning_revenue(lines: DataFrame, meals: DataFrame) -> DataFrame:
+def _monthly_user_revenue(lines: DataFrame, meals: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Revenue of every user in every month with a line; null where none could be priced."""
+    dim, small = sized_dimension(meals.select("meal_id", "meal_price"), max_broadcast_bytes)
+    by = ["user_id", period_start("order_date", "month").alias("period")]
+    sold = _known_users(lines)
+    if not small:
+        # A large catalogue is joined with one row per user, month and meal.
+        sold = sold.groupBy(*by, "meal_id").agg(F.sum("order_quantity").alias("order_quantity"))
+        by = ["user_id", "period"]
+    revenue = F.sum(F.col("order_quantity") * F.col("meal_price"))
+    return sold.join(dim, "meal_id", "left").groupBy(*by).agg(revenue.alias("revenue"))
+
+
+def new_vs_returning_revenue(
+    lines: DataFrame, meals: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Monthly revenue from users in their registration month versus returning users."""
-    dim, _ = sized_dimension(meals.select("meal_id", "meal_price"))
     per_user = (
-        _known_users(lines)
-        .join(dim, "meal_id", "left")
-        .groupBy("user_id", period_start("order_date", "month").alias("period"))
-        .agg(
-            F.sum(
-                F.when(F.col("order_quantity").isNotNull(), F.col("order_quantity") * F.col("meal_price"))
-            ).alias("revenue")
-        )
+        _monthly_user_revenue(lines, meals, max_broadcast_bytes)
         .withColumn("registered", F.min("period").over(Window.partitionBy("user_id")))
         .where(F.col("revenue").isNotNull())
     )
@@ -216,19 +223,11 @@ def current_segments(segments: DataFrame) -> DataFrame:
     return latest.select("user_id", "cur.segment", "cur.updated_at")
 
 
-def segment_activity(lines: DataFrame, meals: DataFrame, segments: DataFrame) -> DataFrame:
+def segment_activity(
+    lines: DataFrame, meals: DataFrame, segments: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Monthly active users and revenue per current customer segment."""
-    dim, _ = sized_dimension(meals.select("meal_id", "meal_price"))
-    per_user = (
-        _known_users(lines)
-        .join(dim, "meal_id", "left")
-        .groupBy("user_id", period_start("order_date", "month").alias("period"))
-        .agg(
-            F.sum(
-                F.when(F.col("order_quantity").isNotNull(), F.col("order_quantity") * F.col("meal_price"))
-            ).alias("revenue")
-        )
-    )
+    per_user = _monthly_user_revenue(lines, meals, max_broadcast_bytes)
     seg = current_segments(segments).select("user_id", "segment")
     return (
         per_user.join(seg, "user_id", "left")

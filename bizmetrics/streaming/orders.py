@@ -19,6 +19,7 @@ version already written and writes nothing.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 from operator import and_
 
@@ -26,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bizmetrics.functions.numeric import MONEY
 from bizmetrics.functions.periods import period_start
@@ -33,6 +35,7 @@ from bizmetrics.operators.relations import sized_dimension
 from bizmetrics.sources.tables import ORDER_LINES
 
 ORDER_COLUMNS = [f.name for f in ORDER_LINES.fields]
+SEEN_LINES = StructType([*ORDER_LINES.fields, StructField("order_month", StringType())])
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -74,25 +77,28 @@ def start_query(writer, trigger: str, processing_time: str | None) -> StreamingQ
     raise ValueError("trigger must be 'availableNow' or 'processingTime'")
 
 
-def append_new_lines(batch: DataFrame, target_path: str) -> None:
+def append_new_lines(
+    batch: DataFrame, target_path: str, date_col: str = "received_at", month_col: str = "arrival_month"
+) -> list[str]:
     """Append the distinct lines of ``batch`` that the table at ``target_path`` lacks.
 
-    The table is partitioned by month of arrival, and repeats of a line carry its arrival
-    time, so only the months of the batch are read. A batch that was partly written before
-    a stop is completed when it comes again.
+    The table is partitioned by the month of ``date_col``, and repeats of a line carry the
+    same date, so only the months of the batch are read. A batch that was partly written
+    before a stop is completed when it comes again. Returns the months of the batch.
     """
-    month = F.coalesce(F.date_format("received_at", "yyyy-MM"), F.lit("none"))
-    rows = batch.select(*ORDER_COLUMNS).distinct().withColumn("arrival_month", month)
-    months = [r["arrival_month"] for r in rows.select("arrival_month").distinct().collect()]
+    month = F.coalesce(F.date_format(date_col, "yyyy-MM"), F.lit("none"))
+    rows = batch.select(*ORDER_COLUMNS).distinct().withColumn(month_col, month)
+    months = [r[month_col] for r in rows.select(month_col).distinct().collect()]
     try:
         there = batch.sparkSession.read.parquet(target_path)
     except AnalysisException:
         there = None
     if there is not None:
-        there = there.where(F.col("arrival_month").cast("string").isin(months)).toDF(*(f"_{c}" for c in there.columns))
+        there = there.where(F.col(month_col).cast("string").isin(months)).toDF(*(f"_{c}" for c in there.columns))
         same = [rows[c].eqNullSafe(there[f"_{c}"]) for c in ORDER_COLUMNS]
         rows = rows.join(there, reduce(and_, same), "left_anti")
-    rows.write.mode("append").partitionBy("arrival_month").parquet(target_path)
+    rows.write.mode("append").partitionBy(month_col).parquet(target_path)
+    return months
 
 
 def read_loaded_lines(spark: SparkSession, target_path: str) -> DataFrame:
@@ -147,22 +153,12 @@ def read_version_before(spark: SparkSession, root: str, version: int) -> DataFra
     return t.where(F.col("version") == latest).drop("version")
 
 
-def daily_revenue_updates(stream: DataFrame, meals: DataFrame) -> DataFrame:
-    """Running per-day totals over the stream, with the arrival clock of each day.
-
-    A line counts when it arrives at most :data:`CLOSE_AFTER_DAYS` calendar days after its
-    order date and can be priced; every line, counted or not, advances ``last_arrival``.
-    Repeats are told from all lines seen, which the state store holds, so that no line is
-    lost for coming out of order.
-    """
-    dim, _ = sized_dimension(meals.select("meal_id", "meal_price"))
-    lines = stream.dropDuplicates(ORDER_COLUMNS).join(dim, "meal_id", "left")
-    on_time = F.datediff(F.col("received_at").cast("date"), F.col("order_date")) <= CLOSE_AFTER_DAYS
-    counted = on_time & F.col("meal_price").isNotNull() & F.col("order_quantity").isNotNull()
-    return lines.groupBy("order_date").agg(
-        F.sum(F.when(counted, F.col("order_quantity") * F.col("meal_price"))).alias("revenue"),
-        F.count_if(counted).alias("lines"),
-        F.max("received_at").alias("last_arrival"),
+def _daily_totals(lines: DataFrame, meals: DataFrame) -> DataFrame:
+    """Revenue and number of priced lines per order date."""
+    dim, _ = sized_dimension(meals.select("meal_id", "meal_price").where(F.col("meal_price").isNotNull()))
+    per_meal = lines.groupBy("order_date", "meal_id").agg(F.sum("order_quantity").alias("q"), F.count("*").alias("n"))
+    return per_meal.join(dim, "meal_id").groupBy("order_date").agg(
+        F.sum(F.col("q") * F.col("meal_price")).cast(MONEY).alias("revenue"), F.sum("n").alias("lines")
     )
 
 
@@ -182,39 +178,52 @@ def start_daily_revenue(
 ) -> StreamingQuery:
     """Write each day's revenue and line count once the day is closed.
 
-    The running totals hold one row per order date, so each batch sees them whole; days
-    whose end plus a week has passed on the arrival clock are appended to the target,
-    except those already there, which makes a replayed batch write nothing. If a file comes
-    out of order with lines that still count for a closed day, the day is appended again;
-    :func:`read_closed_days` gives its latest totals.
+    A line counts when it arrives at most :data:`CLOSE_AFTER_DAYS` calendar days after its
+    order date and can be priced; every line, counted or not, advances the arrival clock.
+    Days whose end plus a week has passed on that clock are appended to the target.
+
+    The stream itself holds no state. Lines that count are kept once each in a table below
+    ``checkpoint``, by order month, and a batch reads only the months that it touches or
+    closes. If a file comes out of order with lines that still count for a closed day, the
+    day is appended again; :func:`read_closed_days` gives its latest totals. A replayed
+    batch finds its lines, clock and days written, and writes nothing.
     """
     spark = stream.sparkSession
-
-    def close_days(totals: DataFrame, batch_id: int) -> None:
-        totals = totals.persist()
-        clock = totals.agg(F.max("last_arrival")).first()[0]
+    seen_path, clock_path = f"{checkpoint}/counted_lines", f"{checkpoint}/arrival_clock"
+
+    def close_days(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        earlier = read_version_before(spark, clock_path, batch_id)
+        before = earlier.first()["clock"] if earlier is not None else None
+        newest = batch.agg(F.max("received_at")).first()[0]
+        clock = max((c for c in (before, newest) if c is not None), default=None)
+        on_time = F.datediff(F.col("received_at").cast("date"), F.col("order_date")) <= CLOSE_AFTER_DAYS
+        months = append_new_lines(
+            batch.where(on_time & F.col("order_quantity").isNotNull()), seen_path, "order_date", "order_month"
+        )
+        batch.unpersist()
         if clock is None:
-            totals.unpersist()
             return
-        closing = F.date_add(F.col("order_date"), CLOSE_AFTER_DAYS + 1).cast("timestamp_ntz")
-        closed = totals.where(
-            (closing <= F.lit(clock).cast("timestamp_ntz")) & (F.col("lines") > 0)
-        ).select("order_date", F.col("revenue").cast(MONEY).alias("revenue"), "lines")
+        # Days that end before these have been closed by the batches up to the last, and up to this one.
+        closed_before, closed_now = (c and c.date() - timedelta(days=CLOSE_AFTER_DAYS + 1) for c in (before, clock))
+        month, touched = F.col("order_month"), F.col("order_month").isin(months)
+        if closed_before is None:
+            touched = F.lit(True)
+        elif closed_before < closed_now:
+            touched = touched | month.between(f"{closed_before:%Y-%m}", f"{closed_now:%Y-%m}")
+        lines = spark.read.schema(SEEN_LINES).parquet(seen_path)
+        closed = _daily_totals(lines.where(touched & (F.col("order_date") <= F.lit(closed_now))), meals)
         try:
             written = spark.read.parquet(target_path).select("order_date", "lines")
             closed = closed.join(written, ["order_date", "lines"], "left_anti")
         except AnalysisException:
             pass
-        closed.write.mode("append").parquet(target_path)
-        totals.unpersist()
+        closed.select("order_date", "revenue", "lines").write.mode("append").parquet(target_path)
+        # The clock comes last: a batch that stops before closes its days when it comes again.
+        write_version(spark.createDataFrame([(clock,)], "clock timestamp_ntz"), clock_path, batch_id)
 
-    writer = (
-        daily_revenue_updates(stream, meals)
-        .writeStream.outputMode("complete")
-        .foreachBatch(close_days)
-        .option("checkpointLocation", checkpoint)
-    )
-    return start_with_disk_state(stream.sparkSession, writer, trigger, processing_time)
+    writer = stream.writeStream.foreachBatch(close_days).option("checkpointLocation", checkpoint)
+    return start_query(writer, trigger, processing_time)
 
 
 def start_monthly_active_users(

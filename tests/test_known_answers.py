@@ -19,7 +19,7 @@ from bizmetrics.operators import series as ser
 from bizmetrics.operators import unit_economics as ue
 from bizmetrics.operators import users as us
 from bizmetrics.operators.quality import quality_report
-from bizmetrics.sources.tables import MEALS, ORDER_LINES, STOCK
+from bizmetrics.sources.tables import MEALS, ORDER_LINES, STOCK, USER_SEGMENTS
 
 JAN, FEB, MAR, MAY = (dt.date(2021, m, 1) for m in (1, 2, 3, 5))
 
@@ -213,6 +213,19 @@ def test_large_catalogue_path_with_meal_keys(tables):
     assert rows(small, "meal_id", "revenue") == [(1, D("170")), (2, D("10")), (3, D("650")), (4, D("10"))]
 
 
+def test_large_catalogue_path_of_user_reports(tables, spark):
+    lines, _, meals = tables
+    segments = spark.createDataFrame([(1, "gold", dt.datetime(2021, 1, 1))], USER_SEGMENTS)
+    for report in (
+        us.new_vs_returning_revenue,
+        lambda *t, **size: us.segment_activity(*t, segments, **size),
+        rep.eatery_user_rank,
+    ):
+        small, large = report(lines, meals), report(lines, meals, max_broadcast_bytes=0)
+        want, got = (sorted(map(tuple, df.collect()), key=str) for df in (small, large))
+        assert want and got == want
+
+
 def test_skew_split_join_equals_the_plain_join(tables):
     lines, _, meals = tables
     dim = meals.select("meal_id", "meal_price")

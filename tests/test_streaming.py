@@ -6,6 +6,8 @@ import tempfile
 import time
 from decimal import Decimal as D
 
+import pytest
+
 from bizmetrics.operators.users import kpi_dashboard
 from bizmetrics.sources.tables import MEALS, ORDER_LINES
 from bizmetrics.streaming import kpi_refresh, orders
@@ -76,6 +78,26 @@ def test_daily_revenue_closes_days_and_drops_late_lines(spark):
     ]
 
 
+def test_a_stop_between_writes_loses_no_day(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, checkpoint, target = f"{root}/landing", f"{root}/checkpoint", f"{root}/out"
+
+    def run():
+        stream = orders.read_order_stream(spark, source, 1)
+        orders.start_daily_revenue(stream, _meals(spark), target, checkpoint).awaitTermination()
+
+    for i, rows in enumerate(WAVES):
+        _land(spark, source, i, rows)
+        for step in ("_daily_totals", "write_version"):
+            with monkeypatch.context() as stopped:
+                stopped.setattr(orders, step, lambda *_: 1 / 0)
+                with pytest.raises(Exception, match="division by zero"):
+                    run()
+        run()
+    got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    assert got == [(dt.date(2024, 1, 1), D("23.00"), 2), (dt.date(2024, 1, 8), D("12.00"), 1)]
+
+
 def test_order_load_keeps_each_distinct_line_once(spark):
     target = _run_waves(spark, lambda s, t, c: orders.start_order_load(s, t, c))
     got = sorted((tuple(r) for r in orders.read_loaded_lines(spark, target).collect()), key=str)
