@@ -24,7 +24,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -37,8 +37,7 @@ from bizmetrics.sources.tables import ORDER_LINES
 ORDER_COLUMNS = [f.name for f in ORDER_LINES.fields]
 SEEN_LINES = StructType([*ORDER_LINES.fields, StructField("order_month", StringType())])
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+USER_MONTHS = "period date, user_id long, order_month string"
 
 #: A day is closed this many days after it ends; later lines for it are dropped.
 CLOSE_AFTER_DAYS = 7
@@ -54,21 +53,6 @@ def read_order_stream(
     return reader.parquet(source_dir)
 
 
-def start_with_disk_state(
-    spark: SparkSession, writer, trigger: str, processing_time: str | None
-) -> StreamingQuery:
-    """:func:`start_query` with state in RocksDB, so that it need not fit in executor memory.
-
-    A stream keeps the settings with which it starts; the session's own are put back.
-    """
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        return start_query(writer, trigger, processing_time)
-    finally:
-        spark.conf.set(STATE_STORE, before)
-
-
 def start_query(writer, trigger: str, processing_time: str | None) -> StreamingQuery:
     if trigger == "availableNow":
         return writer.trigger(availableNow=True).start()
@@ -77,25 +61,34 @@ def start_query(writer, trigger: str, processing_time: str | None) -> StreamingQ
     raise ValueError("trigger must be 'availableNow' or 'processingTime'")
 
 
+def _month_name(date_col: str) -> Column:
+    return F.coalesce(F.date_format(date_col, "yyyy-MM"), F.lit("none"))
+
+
 def append_new_lines(
     batch: DataFrame, target_path: str, date_col: str = "received_at", month_col: str = "arrival_month"
 ) -> list[str]:
-    """Append the distinct lines of ``batch`` that the table at ``target_path`` lacks.
+    """:func:`append_new_rows` for the order lines of ``batch``."""
+    return append_new_rows(batch.select(*ORDER_COLUMNS), target_path, date_col, month_col)
 
-    The table is partitioned by the month of ``date_col``, and repeats of a line carry the
-    same date, so only the months of the batch are read. A batch that was partly written
-    before a stop is completed when it comes again. Returns the months of the batch.
+
+def append_new_rows(rows: DataFrame, target_path: str, date_col: str, month_col: str) -> list[str]:
+    """Append the distinct ``rows`` that the table at ``target_path`` lacks.
+
+    The table is partitioned by the month of ``date_col``, and repeats of a row carry the
+    same date, so only the months of the new rows are read. A batch that was partly written
+    before a stop is completed when it comes again. Returns the months of the new rows.
     """
-    month = F.coalesce(F.date_format(date_col, "yyyy-MM"), F.lit("none"))
-    rows = batch.select(*ORDER_COLUMNS).distinct().withColumn(month_col, month)
+    columns = rows.columns
+    rows = rows.distinct().withColumn(month_col, _month_name(date_col))
     months = [r[month_col] for r in rows.select(month_col).distinct().collect()]
     try:
-        there = batch.sparkSession.read.parquet(target_path)
+        there = rows.sparkSession.read.parquet(target_path)
     except AnalysisException:
         there = None
     if there is not None:
         there = there.where(F.col(month_col).cast("string").isin(months)).toDF(*(f"_{c}" for c in there.columns))
-        same = [rows[c].eqNullSafe(there[f"_{c}"]) for c in ORDER_COLUMNS]
+        same = [rows[c].eqNullSafe(there[f"_{c}"]) for c in columns]
         rows = rows.join(there, reduce(and_, same), "left_anti")
     rows.write.mode("append").partitionBy(month_col).parquet(target_path)
     return months
@@ -235,22 +228,24 @@ def start_monthly_active_users(
 ) -> StreamingQuery:
     """Keep exact monthly active users current; no line is too late to count.
 
-    State holds the distinct (month, user) pairs seen so far; after each batch the
-    monthly counts, one row per month, are written as a new version of ``target_root``.
+    The stream itself holds no state. Distinct (month, user) pairs are kept in a table below
+    ``checkpoint``, by month. Each batch adds its new pairs, counts the months that it touches
+    again and writes the monthly counts, one row per month, as a new version of ``target_root``.
+    A replayed batch finds its pairs and its version written.
     """
-    pairs = (
-        stream.where(F.col("user_id").isNotNull())
-        .select(period_start("order_date", "month").alias("period"), "user_id")
-        .dropDuplicates(["period", "user_id"])
-    )
-    counts = pairs.groupBy("period").agg(F.count("*").alias("active_users"))
-
-    def publish(df: DataFrame, batch_id: int) -> None:
-        write_version(df, target_root, batch_id)
-
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
-    return start_with_disk_state(stream.sparkSession, writer, trigger, processing_time)
+    spark = stream.sparkSession
+    seen_path = f"{checkpoint}/user_months"
+
+    def count_users(batch: DataFrame, batch_id: int) -> None:
+        active = batch.where(F.col("user_id").isNotNull())
+        pairs = active.select(period_start("order_date", "month").alias("period"), "user_id")
+        months = append_new_rows(pairs, seen_path, "period", "order_month")
+        seen = spark.read.schema(USER_MONTHS).parquet(seen_path).where(F.col("order_month").isin(months))
+        counts = seen.groupBy("period").agg(F.count("*").alias("active_users"))
+        previous = read_version_before(spark, target_root, batch_id)
+        if previous is not None:
+            counts = counts.unionByName(previous.where(~_month_name("period").isin(months)))
+        write_version(counts, target_root, batch_id)
+
+    writer = stream.writeStream.foreachBatch(count_users).option("checkpointLocation", checkpoint)
+    return start_query(writer, trigger, processing_time)

@@ -111,6 +111,30 @@ def test_monthly_active_users_count_late_lines(spark):
     assert got == [(dt.date(2023, 12, 1), 1), (dt.date(2024, 1, 1), 4)]
 
 
+def test_monthly_active_users_keep_no_state_and_survive_a_replay(spark, monkeypatch):
+    queries, write = [], orders.write_version
+
+    def start(stream, target, checkpoint):
+        queries.append(orders.start_monthly_active_users(stream, target, checkpoint))
+        return queries[-1]
+
+    def stop(df, root, version):
+        raise RuntimeError("stopped before the counts are written")
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, checkpoint, target = f"{root}/landing", f"{root}/checkpoint", f"{root}/out"
+    for i, rows in enumerate(WAVES):
+        _land(spark, source, i, rows)
+        monkeypatch.setattr(orders, "write_version", stop)
+        with pytest.raises(Exception, match="stopped before"):
+            start(orders.read_order_stream(spark, source, 1), target, checkpoint).awaitTermination()
+        monkeypatch.setattr(orders, "write_version", write)
+        start(orders.read_order_stream(spark, source, 1), target, checkpoint).awaitTermination()
+    rows = {tuple(r) for r in orders.read_latest_version(spark, target).select("period", "active_users").collect()}
+    assert rows == {(dt.date(2023, 12, 1), 1), (dt.date(2024, 1, 1), 4)}
+    assert all(not p["stateOperators"] for q in queries for p in q.recentProgress)
+
+
 def test_versions_are_written_once(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
     df = spark.createDataFrame([(1,)], "x int")
