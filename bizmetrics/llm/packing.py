@@ -19,7 +19,8 @@ from bizmetrics.llm.bpe import SPACE, byte_characters
 from bizmetrics.llm.frames import store
 
 #: How byte-level tokenizers cut a text before merging: words first, as they are most frequent.
-PATTERN = r""" ?\p{L}++|'(?:[sdmt]|ll|ve|re)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: The group needs no backtracking or looking ahead, so it is searched as one, which is much faster.
+PATTERN = r"""(?: ?\p{L}+|'(?:[sdmt]|ll|ve|re)| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s++$|\s+(?!\S)|\s"""
 #: White space of 10,000 characters or more.
 LONG_SPACE = re.compile(f"(?<!{SPACE.pattern[:-1]}){SPACE.pattern[:-1]}{{10000,}}")
 
