@@ -68,28 +68,41 @@ def _month_name(date_col: str) -> Column:
 def append_new_lines(
     batch: DataFrame, target_path: str, date_col: str = "received_at", month_col: str = "arrival_month"
 ) -> list[str]:
-    """:func:`append_new_rows` for the order lines of ``batch``."""
-    return append_new_rows(batch.select(*ORDER_COLUMNS), target_path, date_col, month_col)
+    """:func:`append_new_rows` for the order lines of ``batch``, whose repeats were received at the same time."""
+    return append_new_rows(batch.select(*ORDER_COLUMNS), target_path, date_col, month_col, "received_at")
 
 
-def append_new_rows(rows: DataFrame, target_path: str, date_col: str, month_col: str) -> list[str]:
+def append_new_rows(
+    rows: DataFrame, target_path: str, date_col: str, month_col: str, range_col: str | None = None
+) -> list[str]:
     """Append the distinct ``rows`` that the table at ``target_path`` lacks.
 
     The table is partitioned by the month of ``date_col``, and repeats of a row carry the
-    same date, so only the months of the new rows are read. A batch that was partly written
-    before a stop is completed when it comes again. Returns the months of the new rows.
+    same date, so only the months of the new rows are read. Of those months, only rows between
+    the least and greatest new ``range_col`` (``date_col`` unless given) can be repeated. Rows
+    that arrive in its order meet none, and are appended without a join. A batch that was partly
+    written before a stop is completed when it comes again. Returns the months of the new rows.
     """
-    columns = rows.columns
+    columns, value = rows.columns, F.col(range_col or date_col)
+    # As text, which keeps a time without a zone as it is.
+    ends = F.min(value).cast("string").alias("low"), F.max(value).cast("string").alias("high")
+    spans = rows.groupBy(_month_name(date_col).alias("month")).agg(*ends).collect()
+    months = [r["month"] for r in spans]
     rows = rows.distinct().withColumn(month_col, _month_name(date_col))
-    months = [r[month_col] for r in rows.select(month_col).distinct().collect()]
     try:
         there = rows.sparkSession.read.parquet(target_path)
     except AnalysisException:
         there = None
     if there is not None:
-        there = there.where(F.col(month_col).cast("string").isin(months)).toDF(*(f"_{c}" for c in there.columns))
-        same = [rows[c].eqNullSafe(there[f"_{c}"]) for c in columns]
-        rows = rows.join(there, reduce(and_, same), "left_anti")
+        low = min((r["low"] for r in spans if r["low"]), default=None)
+        high = max((r["high"] for r in spans if r["high"]), default=None)
+        kind = rows.schema[range_col or date_col].dataType
+        inside = value.isNull() | value.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+        there = there.where(F.col(month_col).cast("string").isin(months) & inside)
+        if there.head(1):
+            there = there.toDF(*(f"_{c}" for c in there.columns))
+            same = [rows[c].eqNullSafe(there[f"_{c}"]) for c in columns]
+            rows = rows.join(there, reduce(and_, same), "left_anti")
     rows.write.mode("append").partitionBy(month_col).parquet(target_path)
     return months
 
@@ -185,7 +198,6 @@ def start_daily_revenue(
     seen_path, clock_path = f"{checkpoint}/counted_lines", f"{checkpoint}/arrival_clock"
 
     def close_days(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         earlier = read_version_before(spark, clock_path, batch_id)
         before = earlier.first()["clock"] if earlier is not None else None
         newest = batch.agg(F.max("received_at")).first()[0]
@@ -194,7 +206,6 @@ def start_daily_revenue(
         months = append_new_lines(
             batch.where(on_time & F.col("order_quantity").isNotNull()), seen_path, "order_date", "order_month"
         )
-        batch.unpersist()
         if clock is None:
             return
         # Days that end before these have been closed by the batches up to the last, and up to this one.

@@ -186,3 +186,15 @@ def test_a_half_written_batch_is_completed(spark):
     orders.append_new_lines(batch, target)
     orders.append_new_lines(batch, target)
     assert orders.read_loaded_lines(spark, target).count() == batch.distinct().count()
+
+
+def test_lines_in_order_are_appended_without_a_join(spark, monkeypatch):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "lines")
+    first, later = (spark.createDataFrame(rows, ORDER_LINES) for rows in (WAVES[0], WAVES[2]))
+    orders.append_new_lines(first, target)
+    with monkeypatch.context() as watched:
+        watched.setattr(type(later), "join", lambda *_: 1 / 0)
+        orders.append_new_lines(later, target)
+        with pytest.raises(ZeroDivisionError):
+            orders.append_new_lines(first, target)
+    assert orders.read_loaded_lines(spark, target).count() == 4
