@@ -239,13 +239,11 @@ def segment_activity(
     )
 
 
-def kpi_base(lines: DataFrame, registrations_by_month: DataFrame | None = None) -> DataFrame:
+def kpi_base(lines: DataFrame) -> DataFrame:
     """Per-month counts behind the KPI report, one row per month with order lines.
 
     Columns: ``period, new_users, active_users, retained_users, orders, pairs`` where
-    ``pairs`` counts distinct (day, user) pairs. ``registrations_by_month`` (``period,
-    new_users``) overrides the registrations counted from ``lines``, for a caller that holds
-    only some months of them.
+    ``pairs`` counts distinct (day, user) pairs.
 
     All user counts come from one row per user and active month, so the lines are scanned
     twice: once for those rows and once for distinct orders.
@@ -257,6 +255,19 @@ def kpi_base(lines: DataFrame, registrations_by_month: DataFrame | None = None)
         .groupBy("user_id", period_start("order_date", "month").alias("period"))
         .agg(F.count("*").alias("days"))
     )
+    return kpi_base_from_months(user_months, order_counts(lines))
+
+
+def kpi_base_from_months(
+    user_months: DataFrame, orders: DataFrame, registrations_by_month: DataFrame | None = None
+) -> DataFrame:
+    """:func:`kpi_base` from one row per user and active month and from the orders of each month.
+
+    ``user_months`` holds ``user_id, period, days``, with the number of days that the user was
+    active; ``orders`` holds ``period, orders``. ``registrations_by_month`` (``period,
+    new_users``) overrides the registrations counted from ``user_months``, for a caller that
+    holds only some months of them.
+    """
     w = Window.partitionBy("user_id").orderBy("period")
     users = (
         user_months.withColumn("first", F.lag("period").over(w).isNull())
@@ -272,7 +283,7 @@ def kpi_base(lines: DataFrame, registrations_by_month: DataFrame | None = None)
     # Every side holds one row per month, so these joins are between small tables.
     if registrations_by_month is not None:
         users = users.drop("new_users").join(registrations_by_month, "period", "left")
-    return order_counts(lines).join(users, "period", "left").select(
+    return orders.join(users, "period", "left").select(
         "period",
         F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
         "active_users",

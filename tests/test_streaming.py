@@ -198,3 +198,12 @@ def test_lines_in_order_are_appended_without_a_join(spark, monkeypatch):
         with pytest.raises(ZeroDivisionError):
             orders.append_new_lines(first, target)
     assert orders.read_loaded_lines(spark, target).count() == 4
+
+
+def test_kpi_history_holds_a_row_per_user_and_month(spark):
+    store = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "kpi")
+    # Made-up lines: one user orders twice on each of three days.
+    rows = [_line(f"2024-01-0{d}", 1, 10 * d + n, 1, 1, f"2024-01-0{d} 10:00:00") for d in (1, 2, 3) for n in (1, 2)]
+    kpi_refresh.refresh_batch(spark, spark.createDataFrame(rows, ORDER_LINES), store, 0)
+    users = spark.read.parquet(f"{store}/user_months").select("user_id", "days").collect()
+    assert [tuple(r) for r in users] == [(1, 0b111)]
