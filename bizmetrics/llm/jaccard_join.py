@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizmetrics.llm.components import components
@@ -204,10 +204,11 @@ def similar_sets(
     profile = _profiled(F.col("text"), counts, shingle, percent)
     sets = store(read.select("id", "row", profile.alias("p")).select("id", "row", "p.*"), "shingle_sets")
 
-    # Tokens that only one set starts with can't link it.
+    # Tokens that only one set starts with can't link it. A window finds them with one shuffle of all tokens.
     tokens = sets.select(F.posexplode("tokens").alias("place", "token"), "node", "size")
-    shared = tokens.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b")
-    held = store(tokens.join(shared.select("token"), "token", "left_semi").dropDuplicates(["token", "node"]), "shared_tokens")
+    same = Window.partitionBy("token")
+    shared = tokens.withColumns({"a": F.min("node").over(same), "b": F.max("node").over(same)}).filter("a < b").drop("a", "b")
+    held = store(shared.dropDuplicates(["token", "node"]), "shared_tokens")
     near = held.alias("a").join(held.alias("b"), _possible(percent), "left_semi")
     bits = sets.filter("size > 0").groupBy("node").agg(F.first("bits").alias("bits"))
     starts = store(near.join(bits, "node"), "starts")

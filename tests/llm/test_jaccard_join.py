@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from bizmetrics.llm import jaccard_join
 from bizmetrics.llm.jaccard_join import similar_sets
 
 SCHEMA = "doc_id bigint, text string, id int, row int, node int, size int, token int"
@@ -59,3 +60,15 @@ def test_groups_equal_those_of_all_pairs(spark, n, percent):
 
 def test_an_empty_table(spark):
     assert similar_sets(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_tokens_are_shuffled_once_to_find_shared_ones(spark, monkeypatch):
+    plans, store = {}, jaccard_join.store
+
+    def watched(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, name)
+
+    monkeypatch.setattr(jaccard_join, "store", watched)
+    similar_sets(spark.createDataFrame(made_up(1), "doc_id long, text string"))
+    assert plans["shared_tokens"].count("Exchange") == 1
