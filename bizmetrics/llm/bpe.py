@@ -7,10 +7,11 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 #: Characters that str.split takes for white space, but the tokenizer doesn't.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+#: Characters from the first that Unicode 3.2 didn't have yet.
+LATER = re.compile("[\u0221-\U0010ffff]")
 #: Words and pieces remembered by one Python worker, and the longest of them.
 REMEMBERED, LONGEST = 150_000, 100
 #: From this many symbols on, the next merge is taken from a heap.
@@ -55,17 +58,22 @@ def _new_characters() -> re.Pattern:
 
 
 class _Remembered(dict):
-    """Results of a function by argument, forgotten all at once when there are too many."""
+    """Results of a function by argument. When there are too many, those not used lately are forgotten."""
 
     def __init__(self, compute):
         self.compute = compute
+        self.older: dict = {}
 
     def __missing__(self, key):
         if len(key) > LONGEST:
             return self.compute(key)
         if len(self) >= REMEMBERED:
+            self.older = self.copy()
             self.clear()
-        out = self[key] = self.compute(key)
+        out = self.older.get(key)
+        if out is None:
+            out = self.compute(key)
+        self[key] = out
         return out
 
 
@@ -76,56 +84,58 @@ class Transducer:
         told = json.loads(tokenizer)
         self.ids: dict[str, int] = told["model"]["vocab"]
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in told["model"]["merges"]]
-        self.ranks = {pair: i for i, pair in reversed(list(enumerate(merges)))}
+        # A pair of ids is looked up as one number, which is quicker to hash than two strings.
+        self.ranks = {self.ids[a] << 32 | self.ids[b]: i for i, (a, b) in reversed(list(enumerate(merges)))}
+        self.merged = [self.ids[a + b] for a, b in merges]
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
         self.lookahead = _lookahead(merges)
-        self.of_piece = _Remembered(self._piece)
-        self.of_word = _Remembered(lambda w: b"".join(self.of_piece[m[0]] for m in PIECE.finditer(w)))
+        self.of_word = _Remembered(self._word)
         self.of_new_word = _Remembered(self._new_word)
         self.characters = byte_characters()
+        self.inner, self.last = ([self.ids.get(c + end) for c in self.characters] for end in ("", END))
         # Cuts words only, so it needs no vocabulary.
         self.splitter = Tokenizer.from_str(json.dumps(told | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}))
 
-    def _merge(self, parts: list[str]) -> list[str]:
-        """Apply the merges to ``parts``, the best ranked and leftmost first."""
+    def _merge(self, parts: list[int]) -> list[int]:
+        """Apply the merges to the ids ``parts``, the best ranked and leftmost first."""
         if len(parts) >= MANY:
             return self._merge_many(parts)
-        get, none = self.ranks.get, len(self.ranks)
-        ranks = [get(pair, none) for pair in zip(parts, parts[1:])]
+        get, merged, none = self.ranks.get, self.merged, len(self.merged)
+        ranks = [get(a << 32 | b, none) for a, b in pairwise(parts)]
         while ranks and (best := min(ranks)) < none:
             i = ranks.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
+            parts[i] = token = merged[best]
+            del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = get((parts[i - 1], parts[i]), none)
+                ranks[i - 1] = get(parts[i - 1] << 32 | token, none)
             if i < len(ranks):
-                ranks[i] = get((parts[i], parts[i + 1]), none)
+                ranks[i] = get(token << 32 | parts[i + 1], none)
         return parts
 
-    def _merge_many(self, parts: list[str]) -> list[str]:
+    def _merge_many(self, parts: list[int]) -> list[int]:
         """The same for many parts, whose pairs wait in a heap as ``rank * size + place``."""
-        get, size = self.ranks.get, len(parts)
+        get, merged, size = self.ranks.get, self.merged, len(parts)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
-        waiting = [rank * size + i for i, pair in enumerate(zip(parts, parts[1:])) if (rank := get(pair)) is not None]
+        waiting = [rank * size + i for i, (a, b) in enumerate(pairwise(parts)) if (rank := get(a << 32 | b)) is not None]
         heapify(waiting)
         while waiting:
             rank, i = divmod(heappop(waiting), size)
             j = after[i]
-            # Merged parts are empty, and a pair that has changed has another rank.
-            if j >= size or not parts[i] or get((parts[i], parts[j])) != rank:
+            # Parts merged into others are -1, and a pair that has changed has another rank.
+            if j >= size or parts[i] < 0 or get(parts[i] << 32 | parts[j]) != rank:
                 continue
-            parts[i] += parts[j]
-            parts[j] = ""
+            parts[i] = token = merged[rank]
+            parts[j] = -1
             after[i] = k = after[j]
             if k < size:
                 before[k] = i
-                if (rank := get((parts[i], parts[k]))) is not None:
+                if (rank := get(token << 32 | parts[k])) is not None:
                     heappush(waiting, rank * size + i)
-            if (h := before[i]) >= 0 and (rank := get((parts[h], parts[i]))) is not None:
+            if (h := before[i]) >= 0 and (rank := get(parts[h] << 32 | token)) is not None:
                 heappush(waiting, rank * size + h)
-        return [p for p in parts if p]
+        return [p for p in parts if p >= 0]
 
     def stream(self, symbols: Iterator[str]) -> Iterator[str]:
         """Tokens of one piece, each given out once no later byte can change it.
@@ -140,20 +150,33 @@ class Transducer:
             if len(held) <= stable + self.lookahead:
                 break
             done = 0
-            for token in self._merge(held[:-1]):
+            for token in map(self.tokens.__getitem__, self._merge([self.ids[c] for c in held[:-1]])):
                 if done + len(token) > stable:
                     break
                 done += len(token)
                 yield token
             del held[:done]
         held[-1] += END
-        yield from self._merge(held)
+        yield from map(self.tokens.__getitem__, self._merge([self.ids[c] for c in held]))
 
     def _ids(self, symbols: Iterator[str]) -> bytes:
         return np.fromiter((self.ids[t] for t in self.stream(symbols)), np.int32).tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        return self._ids(self.characters[b] for i in range(0, len(piece), 4096) for b in piece[i : i + 4096].encode())
+        if len(piece) > LONGEST:
+            return self._ids(self.characters[b] for i in range(0, len(piece), 4096) for b in piece[i : i + 4096].encode())
+        # The stream would hold all of a short piece before it gives out anything.
+        data = piece.encode()
+        parts = [self.inner[b] for b in data]
+        parts[-1] = self.last[data[-1]]
+        return array("i", self._merge(parts)).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word. A piece is a word of its own, and is remembered as one."""
+        if word.isalpha():
+            return self._piece(word)
+        pieces = [word[:-1], word[-1]] if word[:-1].isalpha() else PIECE.findall(word)
+        return self._piece(word) if len(pieces) == 1 else b"".join(map(self.of_word.__getitem__, pieces))
 
     def _new_word(self, word: str) -> bytes:
         """Ids of a word with new characters, cut as the tokenizers library does."""
@@ -171,7 +194,7 @@ class Transducer:
 
     def _plain(self, text: str) -> bytes:
         if not text.isascii():
-            if _new_characters().search(text):
+            if LATER.search(text) and _new_characters().search(text):
                 words = filter(None, SPACE.split(text))
                 return b"".join(self.of_new_word[w] if _new_characters().search(w) else self._plain(w) for w in words)
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
