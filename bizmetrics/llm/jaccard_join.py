@@ -215,20 +215,24 @@ def similar_sets(
 
     nodes = starts.select("node").distinct()
     chosen = store(sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row")), "candidate_sets")
-    found = read.join(sized_dimension(chosen)[0], "row").groupBy("node").agg(F.first("text").alias("text"))
-    texts = store(found.withColumn("others", _other_prefixes(F.col("text"), counts, shingle, percent)), "candidate_texts")
+    others = read.join(sized_dimension(chosen)[0], "row").select("node", _other_prefixes(F.col("text"), counts, shingle, percent).alias("others"))
+    others = store(others.dropDuplicates(["node"]), "other_prefixes")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (u, v) that pass all other orders and then the full comparison."""
 
-        def beside(rows: DataFrame, column: str) -> DataFrame:
+        def beside(rows: DataFrame, held: DataFrame, column: str) -> DataFrame:
             for end in "uv":
-                rows = rows.join(texts.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+                rows = rows.join(held.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")), end)
             return rows
 
         meet = [F.arrays_overlap(F.col("others_u")[k], F.col("others_v")[k]) for k in range(ORDERS - 1)]
-        passed = beside(pairs.distinct(), "others").filter(meet[0] & meet[1]).select("u", "v")
-        return store(beside(passed, "text").filter(_similar(F.col("text_u"), F.col("text_v"), shingle, percent)).select("u", "v"), "links")
+        passed = store(beside(pairs.distinct(), others, "others").filter(meet[0] & meet[1]).select("u", "v"), "near_pairs")
+        # Texts are much larger than prefixes, and most candidates end here, so only the texts left are moved.
+        ends = passed.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+        wanted = store(chosen.join(ends, "node", "left_semi"), "compared_sets")
+        texts = read.join(sized_dimension(wanted)[0], "row").groupBy("node").agg(F.first("text").alias("text"))
+        return store(beside(passed, texts, "text").filter(_similar(F.col("text_u"), F.col("text_v"), shingle, percent)).select("u", "v"), "links")
 
     ends = F.col("a.node").alias("u"), F.col("b.node").alias("v")
     first = starts.groupBy("token").agg(F.min_by(F.struct("node", "size", "place", "bits"), F.struct("place", "node")).alias("f"))

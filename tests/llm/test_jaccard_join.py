@@ -72,3 +72,21 @@ def test_tokens_are_shuffled_once_to_find_shared_ones(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "store", watched)
     similar_sets(spark.createDataFrame(made_up(1), "doc_id long, text string"))
     assert plans["shared_tokens"].count("Exchange") == 1
+
+
+def test_only_texts_that_pass_all_orders_are_moved(spark, monkeypatch):
+    stored, store = {}, jaccard_join.store
+
+    def watched(df, name):
+        stored.setdefault(name, []).append(store(df, name))
+        return stored[name][-1]
+
+    monkeypatch.setattr(jaccard_join, "store", watched)
+    # Made-up texts in a ring, each of which shares half of its words with the next.
+    parts = [" ".join(f"p{i}w{j}" for j in range(60)) for i in range(40)]
+    ring = [(1000 + i, f"{parts[i - 1]} {parts[i]}") for i in range(40)]
+    similar_sets(spark.createDataFrame(made_up(2) + ring, "doc_id long, text string"))
+    assert not any("text" in table.columns for tables in stored.values() for table in tables)
+    pairs = [{n for row in table.collect() for n in row} for table in stored["near_pairs"]]
+    assert [{row.node for row in table.collect()} for table in stored["compared_sets"]] == pairs
+    assert 0 < len(pairs[0]) < stored["candidate_sets"][0].count()
